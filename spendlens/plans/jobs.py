@@ -7,14 +7,15 @@ shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import approx, merge, ordering, quality
 from spendlens.operators.joins import attach, attach_group_size
-from spendlens.plans import render, reports
+from spendlens.plans import render, reports, run
 from spendlens.session import scratch_path
-from spendlens.sources import ingest, lines
+from spendlens.sources import generate, ingest, lines, sinks
 from spendlens.sources.lines import CUSTOMER_LAYOUT, TXN_LAYOUT
 from spendlens.sources.tables import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, TXN_COLUMNS, Tables
 from spendlens.functions.expressions import age_range
@@ -276,3 +277,52 @@ def merge_partial_totals(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     landed = ingest.ingest_lines(t.txn_lines, TXN_LAYOUT)
     return merge.merge_partial_totals(merge.spend_subtotals(t.txns), merge.spend_subtotals(landed))
+
+
+# --- sinks, generator and the report runner ------------------------------------------
+
+
+def sink_csv_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Write customers as headerless delimited text and return the files read back."""
+    customers = _tables(spark, folder).customers
+    return sinks.sink_csv_customers(customers, scratch_path(spark, "customers-csv"))
+
+
+def generate_tables(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    """Generate tables as large as the folder's, publish them as text, profile the files."""
+    t = _tables(spark, folder)
+    n_customers, n_txns = t.customers.count(), t.txns.count()
+    root = scratch_path(spark, "generated")
+    customers_path, txns_path = f"{root}/customers", f"{root}/transactions"
+    generate.publish_generated(spark, n_customers, n_txns, customers_path, txns_path, seed)
+    customers = sinks.read_delimited(spark, customers_path, CUSTOMER_LAYOUT)
+    txns = sinks.read_delimited(spark, txns_path, TXN_LAYOUT)
+    return generate.profile(customers, "customers", "cust_id").unionByName(
+        generate.profile(txns, "txns", "trans_id")
+    )
+
+
+def run_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all nine reports with their default parameters into fresh output folders.
+
+    Returns one row per report: its status and the number of lines it wrote, counted
+    from the written folders. A report whose default is to fail on unknown customers
+    reports that failure instead of stopping the others.
+    """
+    t = _tables(spark, folder)
+    root = scratch_path(spark, "reports")
+    statuses = []
+    for name in run.REPORTS:
+        try:
+            run.run_report(name, t.customers, t.txns, f"{root}/{name}")
+            statuses.append((name, "written"))
+        except PySparkException as error:
+            statuses.append((name, "failed: " + str(error).splitlines()[0][:200]))
+    summary = spark.createDataFrame(statuses, "report string, status string")
+    written = spark.read.text(f"{root}/*").select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1).alias("report")
+    )
+    counts = written.groupBy("report").agg(F.count(F.lit(1)).alias("num_lines"))
+    return summary.join(counts, "report", "left").select(
+        "report", "status", F.coalesce("num_lines", F.lit(0)).alias("num_lines")
+    )
