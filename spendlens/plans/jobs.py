@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.functions.expressions import age_range
 from spendlens.operators import approx, merge, ordering, quality
 from spendlens.operators.joins import attach, attach_group_size
 from spendlens.plans import render, reports, run
@@ -18,7 +19,8 @@ from spendlens.session import scratch_path
 from spendlens.sources import generate, ingest, lines, sinks
 from spendlens.sources.lines import CUSTOMER_LAYOUT, TXN_LAYOUT
 from spendlens.sources.tables import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, TXN_COLUMNS, Tables
-from spendlens.functions.expressions import age_range
+from spendlens.streaming import ingest as stream_ingest
+from spendlens.streaming import reports as stream_reports
 
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
@@ -326,3 +328,62 @@ def run_reports(spark: SparkSession, folder: str) -> DataFrame:
     return summary.join(counts, "report", "left").select(
         "report", "status", F.coalesce("num_lines", F.lit(0)).alias("num_lines")
     )
+
+
+# --- streaming -----------------------------------------------------------------------
+
+
+def _landed_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return stream_ingest.read_lines_stream(spark, folder, f"{table}.parquet")
+
+
+def stream_ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed transaction lines into a typed table; return the table."""
+    root = scratch_path(spark, "stream-ingest-transactions")
+    query = stream_ingest.start_ingest(
+        _landed_stream(spark, folder, "txn_lines"), TXN_LAYOUT, f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint"
+    )
+    stream_reports.run_until_caught_up(query)
+    table = spark.read.schema(stream_ingest.ingest_table_schema(TXN_LAYOUT)).parquet(f"{root}/table")
+    return table.select(*lines.FILE_COLUMNS, *TXN_LAYOUT.names)
+
+
+def stream_upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed customer lines into the customers table; return the table."""
+    root = scratch_path(spark, "stream-upsert-customers")
+    query = stream_ingest.start_customer_upsert(
+        _landed_stream(spark, folder, "customer_lines"),
+        _tables(spark, folder).customers,
+        f"{root}/table",
+        f"{root}/quarantine",
+        f"{root}/checkpoint",
+    )
+    stream_reports.run_until_caught_up(query)
+    table = spark.read.schema(stream_ingest.UPSERT_TABLE_SCHEMA).parquet(f"{root}/table")
+    return table.select(*CUSTOMER_COLUMNS)
+
+
+def _stream_report(spark: SparkSession, folder: str, report: str) -> DataFrame:
+    root = scratch_path(spark, f"stream-{report}")
+    query = stream_reports.start_report_stream(
+        _landed_stream(spark, folder, "txn_lines"),
+        _tables(spark, folder).customers,
+        report,
+        f"{root}/subtotals",
+        f"{root}/report",
+        f"{root}/checkpoint",
+    )
+    stream_reports.run_until_caught_up(query)
+    return stream_reports.read_report(spark, f"{root}/report")
+
+
+def stream_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_report(spark, folder, "customer_totals")
+
+
+def stream_country_spans(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_report(spark, folder, "country_spans")
+
+
+def stream_age_gender_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_report(spark, folder, "age_gender_stats")

@@ -33,21 +33,39 @@ def customers_by_age(customers: DataFrame, lo: int = 20, hi: int = 50) -> DataFr
 CUSTOMERS_BY_AGE_SQL = "SELECT name, age FROM customers WHERE age BETWEEN 20 AND 50"
 
 
-def customer_totals(customers: DataFrame, txns: DataFrame, on_missing: str = "keep") -> DataFrame:
-    """Per buyer (cust_id, name): number of transactions and exact total spend.
+def buyer_subtotals(txns: DataFrame) -> DataFrame:
+    """Per cust_id (null is a value): every measure the reports need, in one pass.
 
-    Transactions with an unknown or null customer are kept under a null name by default.
+    Unused measures are pruned by the optimizer, so each report computes only its own.
+    All of them merge exactly: counts and sums add, minima and maxima compose.
     """
-    per_buyer = txns.groupBy("cust_id").agg(
-        F.count(F.lit(1)).alias("num_trans"), F.sum("trans_total").alias("total_sum")
+    return txns.groupBy("cust_id").agg(
+        F.count(F.lit(1)).alias("num_rows"),
+        F.count("trans_id").alias("num_ids"),
+        F.sum("trans_total").alias("sum_total"),
+        F.count("trans_total").alias("num_totals"),
+        F.min("trans_total").alias("min_total"),
+        F.max("trans_total").alias("max_total"),
+        F.min("trans_num_items").alias("min_items"),
     )
-    joined = attach(per_buyer, customers.select("cust_id", "name"), "cust_id", on_missing)
+
+
+def customer_totals_from(subtotals: DataFrame, customers: DataFrame, on_missing: str = "keep") -> DataFrame:
+    joined = attach(subtotals, customers.select("cust_id", "name"), "cust_id", on_missing)
     return joined.groupBy("cust_id", "name").agg(
-        F.sum("num_trans").alias("num_trans"),
-        F.sum("total_sum").cast("double").alias("total_sum"),
+        F.sum("num_rows").alias("num_trans"),
+        F.sum("sum_total").cast("double").alias("total_sum"),
     )
 
 
+def customer_totals(customers: DataFrame, txns: DataFrame, on_missing: str = "keep") -> DataFrame:
+    """Per buyer (cust_id, name): number of transactions and exact total spend.
+
+    Transactions with an unknown or null customer are kept under a null name by default.
+    """
+    return customer_totals_from(buyer_subtotals(txns), customers, on_missing)
+
+
 CUSTOMER_TOTALS_SQL = """
 SELECT t.cust_id, c.name, COUNT(*) AS num_trans, CAST(SUM(t.trans_total) AS DOUBLE) AS total_sum
 FROM txns t LEFT JOIN customers c ON t.cust_id = c.cust_id
@@ -60,15 +78,10 @@ def customer_summary(customers: DataFrame, txns: DataFrame, on_missing: str = "k
 
     Unknown customers are kept with null name and salary by default.
     """
-    per_buyer = txns.groupBy("cust_id").agg(
-        F.count(F.lit(1)).alias("num_trans"),
-        F.sum("trans_total").alias("total_sum"),
-        F.min("trans_num_items").alias("min_items"),
-    )
-    joined = attach(per_buyer, customers.select("cust_id", "name", "salary"), "cust_id", on_missing)
+    joined = attach(buyer_subtotals(txns), customers.select("cust_id", "name", "salary"), "cust_id", on_missing)
     return joined.groupBy("cust_id", "name", "salary").agg(
-        F.sum("num_trans").alias("num_trans"),
-        F.sum("total_sum").cast("double").alias("total_sum"),
+        F.sum("num_rows").alias("num_trans"),
+        F.sum("sum_total").cast("double").alias("total_sum"),
         F.min("min_items").alias("min_items"),
     )
 
@@ -87,43 +100,32 @@ def _strict_or_drop(on_missing: str) -> str:
     return on_missing
 
 
-def country_summary(customers: DataFrame, txns: DataFrame, on_missing: str = "error") -> DataFrame:
-    """Per country of matched buyers: all its customer rows, smallest and largest amount.
-
-    ``num_customers`` counts every customers row of the country, buyers or not; it is
-    aggregated from the customers table alone before being attached. By default a
-    transaction without a known customer fails the job.
-    """
+def country_summary_from(subtotals: DataFrame, customers: DataFrame, on_missing: str = "error") -> DataFrame:
     policy = _strict_or_drop(on_missing)
-    per_buyer = txns.groupBy("cust_id").agg(
-        F.min("trans_total").alias("min_total"), F.max("trans_total").alias("max_total")
-    )
-    matched = attach(per_buyer, customers.select("cust_id", "country_code"), "cust_id", policy)
+    matched = attach(subtotals, customers.select("cust_id", "country_code"), "cust_id", policy)
     spans = matched.groupBy("country_code").agg(
         F.min("min_total").cast("double").alias("min_total"),
         F.max("max_total").cast("double").alias("max_total"),
     )
-    sizes = customers.groupBy("country_code").agg(F.count(F.lit(1)).alias("num_customers"))
-    return null_safe_join(spans, sizes, ["country_code"]).select(
+    return null_safe_join(spans, country_counts(customers), ["country_code"]).select(
         "country_code", "num_customers", "min_total", "max_total"
     )
 
 
-def age_gender_stats(customers: DataFrame, txns: DataFrame, on_missing: str = "error") -> DataFrame:
-    """Per (age decade, gender): min, max and exact mean transaction amount.
+def country_summary(customers: DataFrame, txns: DataFrame, on_missing: str = "error") -> DataFrame:
+    """Per country of matched buyers: all its customer rows, smallest and largest amount.
 
-    The age label is computed once per customer, before the join. By default a
-    transaction without a known customer fails the job; ``drop`` ignores it.
+    ``num_customers`` counts every customers row of the country, buyers or not; it is
+    aggregated from the customers table alone before being attached. By default a
+    transaction without a known customer fails the job.
     """
+    return country_summary_from(buyer_subtotals(txns), customers, on_missing)
+
+
+def age_gender_stats_from(subtotals: DataFrame, customers: DataFrame, on_missing: str = "error") -> DataFrame:
     policy = _strict_or_drop(on_missing)
-    per_buyer = txns.groupBy("cust_id").agg(
-        F.min("trans_total").alias("min_total"),
-        F.max("trans_total").alias("max_total"),
-        F.sum("trans_total").alias("sum_total"),
-        F.count("trans_total").alias("num_totals"),
-    )
     labelled = customers.select("cust_id", age_range(F.col("age")).alias("age_range"), "gender")
-    matched = attach(per_buyer, labelled, "cust_id", policy)
+    matched = attach(subtotals, labelled, "cust_id", policy)
     grouped = matched.groupBy("age_range", "gender").agg(
         F.min("min_total").cast("double").alias("min_total"),
         F.max("max_total").cast("double").alias("max_total"),
@@ -139,6 +141,15 @@ def age_gender_stats(customers: DataFrame, txns: DataFrame, on_missing: str = "e
     )
 
 
+def age_gender_stats(customers: DataFrame, txns: DataFrame, on_missing: str = "error") -> DataFrame:
+    """Per (age decade, gender): min, max and exact mean transaction amount.
+
+    The age label is computed once per customer, before the join. By default a
+    transaction without a known customer fails the job; ``drop`` ignores it.
+    """
+    return age_gender_stats_from(buyer_subtotals(txns), customers, on_missing)
+
+
 def age_gender_stats_matched(customers: DataFrame, txns: DataFrame) -> DataFrame:
     """``age_gender_stats`` over matched transactions only; unknown buyers are dropped."""
     return age_gender_stats(customers, txns, on_missing="drop")
@@ -162,9 +173,8 @@ GROUP BY l.age_range, l.gender
 
 
 def _matched_counts(customers: DataFrame, txns: DataFrame) -> DataFrame:
-    per_buyer = txns.groupBy("cust_id").agg(F.count("trans_id").alias("num_trans"))
-    joined = attach(per_buyer, customers.select("cust_id", "name"), "cust_id", "drop")
-    return joined.groupBy("cust_id", "name").agg(F.sum("num_trans").alias("num_trans"))
+    joined = attach(buyer_subtotals(txns), customers.select("cust_id", "name"), "cust_id", "drop")
+    return joined.groupBy("cust_id", "name").agg(F.sum("num_ids").alias("num_trans"))
 
 
 def least_active_customers(customers: DataFrame, txns: DataFrame) -> DataFrame:
@@ -189,15 +199,10 @@ SELECT cust_id, name, num_trans FROM counts WHERE num_trans = (SELECT MIN(num_tr
 
 def customer_summary_sorted(customers: DataFrame, txns: DataFrame) -> DataFrame:
     """Per matched buyer: salary, transactions with an id, spend, smallest basket; by id."""
-    per_buyer = txns.groupBy("cust_id").agg(
-        F.count("trans_id").alias("num_trans"),
-        F.sum("trans_total").alias("total_sum"),
-        F.min("trans_num_items").alias("min_items"),
-    )
-    joined = attach(per_buyer, customers.select("cust_id", "name", "salary"), "cust_id", "drop")
+    joined = attach(buyer_subtotals(txns), customers.select("cust_id", "name", "salary"), "cust_id", "drop")
     summary = joined.groupBy("cust_id", "name", "salary").agg(
-        F.sum("num_trans").alias("num_trans"),
-        F.sum("total_sum").cast("double").alias("total_sum"),
+        F.sum("num_ids").alias("num_trans"),
+        F.sum("sum_total").cast("double").alias("total_sum"),
         F.min("min_items").alias("min_items"),
     )
     return summary.orderBy("cust_id")

@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendlens.functions.expressions import fail_when, guarded
 
@@ -39,6 +40,14 @@ KIND_TYPES = {
     "text": "string",
 }
 
+KIND_SPARK_TYPES = {
+    "long": T.LongType(),
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "money": T.DecimalType(18, 2),
+    "text": T.StringType(),
+}
+
 FILE_COLUMNS = ["file_name", "line_no", "landed_at"]
 
 
@@ -58,6 +67,11 @@ class Layout:
     def names(self) -> list[str]:
         return [f.name for f in self.fields]
 
+    @property
+    def schema(self) -> T.StructType:
+        """The typed fields as a schema."""
+        return T.StructType([T.StructField(f.name, KIND_SPARK_TYPES[f.kind]) for f in self.fields])
+
 
 CUSTOMER_LAYOUT = Layout(
     "customer",
