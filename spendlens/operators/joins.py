@@ -94,3 +94,25 @@ def attach_group_size(df: DataFrame, dim: DataFrame, group: str, name: str = "nu
     """
     sizes = dim.groupBy(group).agg(F.count(F.lit(1)).alias(name))
     return null_safe_join(df, sizes, [group], "inner")
+
+
+# Transactions with customer attributes, stated in plain SQL over ``customers`` and
+# ``txns``; used as tests of ``attach``.
+JOIN_INNER_SQL = """
+SELECT t.trans_id, t.cust_id, t.trans_total, t.trans_num_items, t.trans_desc,
+       c.name, c.age, c.gender, c.country_code, c.salary
+FROM txns t JOIN customers c ON t.cust_id = c.cust_id
+"""
+
+JOIN_LEFT_SQL = """
+SELECT t.trans_id, t.cust_id, t.trans_total, t.trans_num_items, t.trans_desc,
+       c.name, c.age, c.gender, c.country_code, c.salary
+FROM txns t LEFT JOIN customers c ON t.cust_id = c.cust_id
+"""
+
+CUSTOMERS_WITH_COUNTRY_SIZE_SQL = """
+SELECT c.cust_id, c.name, c.age, c.gender, c.country_code, c.salary, s.num_customers
+FROM customers c
+JOIN (SELECT country_code, COUNT(*) AS num_customers FROM customers GROUP BY country_code) s
+  ON c.country_code IS NOT DISTINCT FROM s.country_code
+"""

@@ -68,3 +68,13 @@ def sort_lines_numeric(lines: DataFrame) -> DataFrame:
     text = lines.select("line")
     order = leading_number_key(F.col("line")) + [F.col("line")]
     return with_positions(text, order).select("position", "line")
+
+
+# The numeric line sort in plain SQL over ``customer_lines``, used as a test.
+SORT_LINES_NUMERIC_SQL = """
+WITH keyed AS (
+  SELECT line, regexp_replace(regexp_extract(line, '^ *([0-9]+)', 1), '^0+', '') AS digits
+  FROM customer_lines)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY length(digits), digits, line) AS BIGINT) AS position, line
+FROM keyed
+"""

@@ -62,3 +62,41 @@ def orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
 
 def _noun(key: str) -> str:
     return {"cust_id": "customer"}.get(key, key)
+
+
+# The checks above stated in plain SQL over ``customers`` and ``txns``, used as tests.
+DEDUPE_TRANSACTIONS_SQL = "SELECT DISTINCT trans_id, cust_id, trans_total, trans_num_items, trans_desc FROM txns"
+
+DUPLICATE_CUSTOMER_IDS_SQL = """
+WITH versions AS (
+  SELECT cust_id, name, age, gender, country_code, salary, COUNT(*) AS copies
+  FROM customers GROUP BY cust_id, name, age, gender, country_code, salary)
+SELECT cust_id, CAST(SUM(copies) AS BIGINT) AS num_rows, COUNT(*) AS num_versions
+FROM versions GROUP BY cust_id HAVING SUM(copies) >= 2
+"""
+
+DUPLICATE_TRANSACTION_IDS_SQL = """
+WITH versions AS (
+  SELECT trans_id, cust_id, trans_total, trans_num_items, trans_desc, COUNT(*) AS copies
+  FROM txns WHERE trans_id IS NOT NULL
+  GROUP BY trans_id, cust_id, trans_total, trans_num_items, trans_desc)
+SELECT trans_id, CAST(SUM(copies) AS BIGINT) AS num_rows, COUNT(*) AS num_versions
+FROM versions GROUP BY trans_id HAVING SUM(copies) >= 2
+"""
+
+ORPHAN_TRANSACTIONS_SQL = """
+SELECT t.trans_id, t.cust_id, t.trans_total, t.trans_num_items, t.trans_desc,
+       CASE WHEN t.cust_id IS NULL THEN 'null_customer' ELSE 'unknown_customer' END AS reason
+FROM txns t
+WHERE t.cust_id IS NULL OR NOT EXISTS (SELECT 1 FROM customers c WHERE c.cust_id = t.cust_id)
+"""
+
+COLUMN_NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, COUNT(*) AS num_rows, "
+    f"COUNT(*) - COUNT({column}) AS num_nulls FROM {table}"
+    for table, columns in (
+        ("customers", ("cust_id", "name", "age", "gender", "country_code", "salary")),
+        ("txns", ("trans_id", "cust_id", "trans_total", "trans_num_items", "trans_desc")),
+    )
+    for column in columns
+)

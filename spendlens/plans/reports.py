@@ -240,6 +240,36 @@ HAVING COUNT(*) > 5000 OR COUNT(*) < 2000
 """
 
 
+FIRST_N_CUSTOMER_TOTALS_SQL = """
+WITH totals AS (
+  SELECT t.cust_id, c.name, COUNT(*) AS num_trans, CAST(SUM(t.trans_total) AS DOUBLE) AS total_sum
+  FROM txns t LEFT JOIN customers c ON t.cust_id = c.cust_id
+  GROUP BY t.cust_id, c.name),
+ranked AS (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY cust_id ASC NULLS FIRST, name ASC NULLS FIRST) AS INTEGER) AS rank,
+         cust_id, name, num_trans, total_sum
+  FROM totals)
+SELECT * FROM ranked WHERE rank <= 10 ORDER BY rank
+"""
+
+LAST_N_OUTLIER_COUNTRIES_SQL = """
+SELECT country_code FROM (
+  SELECT country_code FROM customers GROUP BY country_code
+  HAVING COUNT(*) > 5000 OR COUNT(*) < 2000
+  ORDER BY country_code DESC NULLS LAST LIMIT 10)
+ORDER BY country_code ASC NULLS FIRST
+"""
+
+CUSTOMERS_WITH_AGE_RANGE_SQL = """
+SELECT cust_id, name, age, gender, country_code, salary,
+       CASE WHEN age BETWEEN 10 AND 19 THEN '[10-20)' WHEN age BETWEEN 20 AND 29 THEN '[20-30)'
+            WHEN age BETWEEN 30 AND 39 THEN '[30-40)' WHEN age BETWEEN 40 AND 49 THEN '[40-50)'
+            WHEN age BETWEEN 50 AND 59 THEN '[50-60)' WHEN age IS NOT NULL THEN '[60-70)'
+       END AS age_range
+FROM customers
+"""
+
+
 def first_n(df: DataFrame, order: list, n: int = 10, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order``, numbered 1..n. Planned as a top-k, not a full sort."""
     top = df.orderBy(*order).limit(n)
