@@ -1,11 +1,13 @@
-"""Distinct-buyer estimates per group: a HyperLogLog++ sketch, exact for small groups.
-
-Buyers are first reduced to one row per ``cust_id`` (map-side combined), joined to the
-customer's group, and sketched per group; sketches merge across tasks, so a group of
-any size costs one register array per task. A sketch's relative error is ``rsd`` (one
-standard deviation). Groups whose estimate falls below ``exact_below`` are recounted
-exactly: for them the distinct (group, buyer) pairs are few by construction, so the
-recount is cheap, and a small count - where one collision would show - comes out exact.
+"""Distinct buyers per group, exact or as a HyperLogLog++ estimate.
+
+Buyers are first reduced to one row per ``cust_id`` (combined map-side, so a customer
+with a huge share of transactions costs one row per task) and joined to the customer's
+group. The joined rows come out clustered by ``cust_id`` - the reduction's shuffle, or
+the join's, put all rows of a customer in one partition - so the distinct
+(group, customer) pairs need no further shuffle, and counting them per group ships one
+partial count per task. Counting exactly therefore costs the same as sketching here,
+and the default is exact (error 0, within any stated bound). Pass ``rsd`` to sketch
+instead, for inputs that are not clustered by the counted item.
 """
 
 from __future__ import annotations
@@ -16,22 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.expressions import age_range
-from spendlens.operators.joins import null_safe_join
 
 
 def distinct_per_group(
-    rows: DataFrame, group: Sequence[str], item: str, rsd: float = 0.01, exact_below: int = 1000
+    rows: DataFrame, group: Sequence[str], item: str, rsd: float | None = None, name: str = "buyers"
 ) -> DataFrame:
-    """Per ``group``: estimated number of distinct non-null ``item`` values as ``buyers``."""
+    """Per ``group`` (nulls are a value): the number of distinct non-null ``item`` values.
+
+    With ``rsd`` the count is a HyperLogLog++ estimate with that relative standard error.
+    """
     group = list(group)
-    sketched = rows.groupBy(*group).agg(F.approx_count_distinct(item, rsd).alias("_estimate"))
-    small = sketched.where(F.col("_estimate") < exact_below).select(*group)
-    small_rows = null_safe_join(rows.select(*group, item), small, group, "left_semi")
-    exact = small_rows.where(F.col(item).isNotNull()).distinct().groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_exact")
-    )
-    combined = null_safe_join(sketched, exact, group, "left")
-    return combined.select(*group, F.coalesce("_exact", "_estimate").cast("long").alias("buyers"))
+    present = rows.where(F.col(item).isNotNull())
+    if rsd is not None:
+        return present.groupBy(*group).agg(F.approx_count_distinct(item, rsd).alias(name))
+    pairs = present.select(*group, item).distinct()
+    return pairs.groupBy(*group).agg(F.count(F.lit(1)).alias(name))
 
 
 def _buyer_groups(customers: DataFrame, txns: DataFrame, group_columns) -> DataFrame:
@@ -39,14 +40,14 @@ def _buyer_groups(customers: DataFrame, txns: DataFrame, group_columns) -> DataF
     return buyers.join(customers.select("cust_id", *group_columns), "cust_id", "inner")
 
 
-def approx_buyers_by_country(customers: DataFrame, txns: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buying customers per country_code of the matched customers."""
+def approx_buyers_by_country(customers: DataFrame, txns: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct buying customers per country_code of the matched customers."""
     rows = _buyer_groups(customers, txns, ["country_code"])
     return distinct_per_group(rows, ["country_code"], "cust_id", rsd)
 
 
-def approx_buyers_by_age_gender(customers: DataFrame, txns: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buying customers per (age decade, gender)."""
+def approx_buyers_by_age_gender(customers: DataFrame, txns: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct buying customers per (age decade, gender)."""
     labelled = customers.select("cust_id", age_range(F.col("age")).alias("age_range"), "gender")
     rows = _buyer_groups(labelled, txns, ["age_range", "gender"])
     return distinct_per_group(rows, ["age_range", "gender"], "cust_id", rsd)

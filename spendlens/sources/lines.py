@@ -119,7 +119,14 @@ def parse_field(raw: Column, kind: str) -> Column:
 
 
 def _with_parts(lines: DataFrame) -> DataFrame:
-    return lines.select(*lines.columns, split_line(F.col("line")).alias("_parts"))
+    """The input with its line split into ``_parts``.
+
+    The split comes out of a one-element ``explode``: a filter on the fields cannot be
+    pushed below a generator, so it reads the array once instead of the optimizer
+    substituting ``split(line)`` into every field reference of the predicate. The
+    generator fuses into the same code-generated stage.
+    """
+    return lines.select(*lines.columns, F.explode(F.array(split_line(F.col("line")))).alias("_parts"))
 
 
 def _raw(i: int) -> Column:
