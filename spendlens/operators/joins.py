@@ -27,6 +27,19 @@ from spendlens.functions.expressions import fail_when, guarded
 ON_MISSING = ("keep", "drop", "error")
 _MATCHED = "_dim_matched"
 
+# Largest row count of a join side that is broadcast after counting it.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast if counting shows at most ``max_rows`` rows.
+
+    For a side whose size the schema cannot bound (say, one row per country code) but
+    which is cheap to count: a proven-small side is broadcast at plan time, so the large
+    side is never shuffled; otherwise the join is left to Spark's own choice.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
 
 def _check_policy(on_missing: str) -> None:
     if on_missing not in ON_MISSING:
@@ -90,10 +103,12 @@ def attach_group_size(df: DataFrame, dim: DataFrame, group: str, name: str = "nu
     """Append the number of ``dim`` rows sharing each row's ``group`` value (null is a value).
 
     The sizes are aggregated first (partial aggregation makes a hot group cheap), so the
-    join's build side has one row per group.
+    join's build side has one row per group; when counting proves it small it is
+    broadcast, and ``df`` - where one group may hold a third of the rows - is never
+    shuffled by group.
     """
     sizes = dim.groupBy(group).agg(F.count(F.lit(1)).alias(name))
-    return null_safe_join(df, sizes, [group], "inner")
+    return null_safe_join(df, broadcast_if_small(sizes), [group], "inner")
 
 
 # Transactions with customer attributes, stated in plain SQL over ``customers`` and

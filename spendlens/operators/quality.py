@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.operators.joins import broadcast_if_small
+from spendlens.session import checkpoint_dir
+
 
 def dedupe_rows(df: DataFrame) -> DataFrame:
     """Each distinct row once (nulls equal nulls); rows that differ in any column stay."""
@@ -52,12 +55,19 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
 def orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Fact rows whose ``key`` is null or absent from ``dim``, with a ``reason``.
 
-    An anti join against the dimension's distinct keys; null keys never match, so they
-    are returned too.
+    The unknown keys are found on distinct keys first (combined map-side, so a hot key
+    costs one row per task), then checkpointed, counted and - when few - broadcast to
+    pick the fact rows without shuffling the fact table. Null keys never match a
+    dimension row, so they are selected directly.
     """
-    missing = fact.join(dim.select(key).distinct(), key, "left_anti").select(*fact.columns)
+    keys = fact.where(F.col(key).isNotNull()).select(key).distinct()
+    unknown = keys.join(dim.select(key).distinct(), key, "left_anti")
+    checkpoint_dir(fact.sparkSession)
+    unknown = broadcast_if_small(unknown.checkpoint(eager=True))
+    named = fact.join(unknown, key, "left_semi").select(*fact.columns)
+    rows = named.unionByName(fact.where(F.col(key).isNull()).select(*fact.columns))
     reason = F.when(F.col(key).isNull(), F.lit(f"null_{_noun(key)}")).otherwise(F.lit(f"unknown_{_noun(key)}"))
-    return missing.select(*fact.columns, reason.alias("reason"))
+    return rows.select(*fact.columns, reason.alias("reason"))
 
 
 def _noun(key: str) -> str:
