@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.expressions import age_range
 from spendlens.operators import approx, merge, ordering, quality
+from spendlens.operators.filters import outside_band
 from spendlens.operators.joins import attach, attach_group_size
 from spendlens.plans import render, reports, run
 from spendlens.session import scratch_path
@@ -234,7 +235,7 @@ def outlier_countries_raw(spark: SparkSession, folder: str, low: int = 2000, hig
     """Outlier countries over raw landed lines, grouping the country field as text."""
     raw = lines.scan_untyped(_tables(spark, folder).customer_lines, CUSTOMER_LAYOUT)
     counts = raw.groupBy("country_code").agg(F.count("id").alias("_n"))
-    return counts.where((F.col("_n") > high) | (F.col("_n") < low)).select("country_code")
+    return counts.where(outside_band(F.col("_n"), low, high)).select("country_code")
 
 
 def sort_lines_numeric(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """Text renderings of the reports: one ``line`` column per result row.
 
-Two families of layout exist. The key/value reports write ``key<TAB>value`` with null as
-the text ``null`` and amounts either as JVM double text or with six decimals; the
-tuple-keyed reports write ``(a,b)<TAB>...`` with null as empty text.
+Two families of layout exist. Key/value reports write ``key<TAB>value``, each side's
+fields joined by a separator, nulls as the text ``null`` and amounts either as JVM double
+text or with six decimals. Tuple-keyed reports write ``(a,b)<TAB>...`` with nulls as
+empty text. Lines keep the row order of their input, so a sorted report renders sorted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.expressions import double_text, fixed6, text_or, tuple_text
@@ -15,26 +18,31 @@ from spendlens.functions.expressions import double_text, fixed6, text_or, tuple_
 TAB = "\t"
 
 
+def key_value_line(
+    key: Sequence[Column], value: Sequence[Column], key_sep: str = ",", value_sep: str = ",", null: str = "null"
+) -> Column:
+    """``key<TAB>value``; each side's fields joined by its separator, null as ``null``."""
+    left = F.concat_ws(key_sep, *[text_or(c, null) for c in key])
+    right = F.concat_ws(value_sep, *[text_or(c, null) for c in value])
+    return F.concat(left, F.lit(TAB), right)
+
+
+def tab_fields(*cols: Column) -> Column:
+    """Fields separated by tabs, null as empty text."""
+    return F.concat_ws(TAB, *[F.coalesce(c.cast("string"), F.lit("")) for c in cols])
+
+
 def customers_by_age_lines(rows: DataFrame) -> DataFrame:
-    """``name<TAB>age``; a null name is ``null``."""
-    return rows.select(
-        F.concat(text_or(F.col("name"), "null"), F.lit(TAB), text_or(F.col("age"), "null")).alias("line")
-    )
+    """``name<TAB>age``."""
+    return rows.select(key_value_line([F.col("name")], [F.col("age")]).alias("line"))
 
 
 def customer_totals_lines(rows: DataFrame) -> DataFrame:
     """``id,name<TAB>count sum``; an unknown customer reads ``id,null``."""
-    return rows.select(
-        F.concat(
-            text_or(F.col("cust_id"), "null"),
-            F.lit(","),
-            text_or(F.col("name"), "null"),
-            F.lit(TAB),
-            text_or(F.col("num_trans"), "null"),
-            F.lit(" "),
-            text_or(double_text(F.col("total_sum")), "null"),
-        ).alias("line")
+    line = key_value_line(
+        [F.col("cust_id"), F.col("name")], [F.col("num_trans"), double_text(F.col("total_sum"))], value_sep=" "
     )
+    return rows.select(line.alias("line"))
 
 
 def customer_summary_lines(rows: DataFrame) -> DataFrame:
@@ -42,95 +50,51 @@ def customer_summary_lines(rows: DataFrame) -> DataFrame:
 
     An unknown customer (null name and salary) has the key ``id,null`` - one field fewer.
     """
-    unknown = F.col("name").isNull() & F.col("salary").isNull()
-    key = F.when(unknown, F.concat(text_or(F.col("cust_id"), "null"), F.lit(",null"))).otherwise(
-        F.concat_ws(
-            ",",
-            text_or(F.col("cust_id"), "null"),
-            text_or(F.col("name"), "null"),
-            text_or(double_text(F.col("salary")), "null"),
-        )
-    )
-    value = F.concat_ws(
-        ",",
-        text_or(F.col("num_trans"), "null"),
-        F.coalesce(fixed6(F.col("total_sum")), F.lit("null")),
-        F.coalesce(fixed6(F.col("min_items")), F.lit("null")),
-    )
-    return rows.select(F.concat(key, F.lit(TAB), value).alias("line"))
+    value = [F.col("num_trans"), fixed6(F.col("total_sum")), fixed6(F.col("min_items"))]
+    known = key_value_line([F.col("cust_id"), F.col("name"), double_text(F.col("salary"))], value)
+    unknown = key_value_line([F.col("cust_id"), F.lit(None).cast("string")], value)
+    line = F.when(F.col("name").isNull() & F.col("salary").isNull(), unknown).otherwise(known)
+    return rows.select(line.alias("line"))
 
 
 def country_summary_lines(rows: DataFrame) -> DataFrame:
     """``country,num_customers<TAB>min,max`` with six-decimal amounts."""
-    return rows.select(
-        F.concat(
-            text_or(F.col("country_code"), "null"),
-            F.lit(","),
-            text_or(F.col("num_customers"), "null"),
-            F.lit(TAB),
-            F.coalesce(fixed6(F.col("min_total")), F.lit("null")),
-            F.lit(","),
-            F.coalesce(fixed6(F.col("max_total")), F.lit("null")),
-        ).alias("line")
+    line = key_value_line(
+        [F.col("country_code"), F.col("num_customers")], [fixed6(F.col("min_total")), fixed6(F.col("max_total"))]
     )
+    return rows.select(line.alias("line"))
 
 
 def age_gender_stats_lines(rows: DataFrame) -> DataFrame:
     """``age_range,gender<TAB>min,max,avg`` with six-decimal amounts."""
-    return rows.select(
-        F.concat(
-            text_or(F.col("age_range"), "null"),
-            F.lit(","),
-            text_or(F.col("gender"), "null"),
-            F.lit(TAB),
-            F.concat_ws(
-                ",",
-                *[F.coalesce(fixed6(F.col(c)), F.lit("null")) for c in ("min_total", "max_total", "avg_total")],
-            ),
-        ).alias("line")
-    )
+    amounts = [fixed6(F.col(c)) for c in ("min_total", "max_total", "avg_total")]
+    return rows.select(key_value_line([F.col("age_range"), F.col("gender")], amounts).alias("line"))
 
 
 def least_active_lines(rows: DataFrame) -> DataFrame:
     """``(id,name)<TAB>count``; nulls are empty text."""
-    return rows.select(
-        F.concat(
-            tuple_text(F.col("cust_id"), F.col("name")),
-            F.lit(TAB),
-            F.coalesce(F.col("num_trans").cast("string"), F.lit("")),
-        ).alias("line")
-    )
-
-
-def _fields(*cols) -> F.Column:
-    return F.concat_ws(TAB, *[F.coalesce(c, F.lit("")) for c in cols])
+    return rows.select(tab_fields(tuple_text(F.col("cust_id"), F.col("name")), F.col("num_trans")).alias("line"))
 
 
 def customer_summary_sorted_lines(rows: DataFrame) -> DataFrame:
     """Six tab-separated fields, doubles as JVM double text, nulls empty; order is kept."""
-    return rows.select(
-        _fields(
-            F.col("cust_id").cast("string"),
-            F.col("name"),
-            double_text(F.col("salary")),
-            F.col("num_trans").cast("string"),
-            double_text(F.col("total_sum")),
-            F.col("min_items").cast("string"),
-        ).alias("line")
+    line = tab_fields(
+        F.col("cust_id"),
+        F.col("name"),
+        double_text(F.col("salary")),
+        F.col("num_trans"),
+        double_text(F.col("total_sum")),
+        F.col("min_items"),
     )
+    return rows.select(line.alias("line"))
 
 
 def age_gender_stats_matched_lines(rows: DataFrame) -> DataFrame:
     """``(age_range,gender)<TAB>min<TAB>max<TAB>avg``, JVM double text, nulls empty."""
-    return rows.select(
-        F.concat(
-            tuple_text(F.col("age_range"), F.col("gender")),
-            F.lit(TAB),
-            _fields(*[double_text(F.col(c)) for c in ("min_total", "max_total", "avg_total")]),
-        ).alias("line")
-    )
+    amounts = [double_text(F.col(c)) for c in ("min_total", "max_total", "avg_total")]
+    return rows.select(tab_fields(tuple_text(F.col("age_range"), F.col("gender")), *amounts).alias("line"))
 
 
 def outlier_countries_lines(rows: DataFrame) -> DataFrame:
     """One country code per line."""
-    return rows.select(F.coalesce(F.col("country_code").cast("string"), F.lit("")).alias("line"))
+    return rows.select(tab_fields(F.col("country_code")).alias("line"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.expressions import age_range
+from spendlens.operators.filters import outside_band, ties_for_minimum
 from spendlens.operators.joins import attach, null_safe_join
 
 
@@ -183,9 +184,7 @@ def least_active_customers(customers: DataFrame, txns: DataFrame) -> DataFrame:
     The minimum is an uncorrelated scalar subquery over the same counts, so all ties
     survive and the counts are computed once (the exchange is reused).
     """
-    counts = _matched_counts(customers, txns)
-    fewest = counts.agg(F.min("num_trans")).scalar()
-    return counts.where(F.col("num_trans") == fewest)
+    return ties_for_minimum(_matched_counts(customers, txns), "num_trans")
 
 
 LEAST_ACTIVE_CUSTOMERS_SQL = """
@@ -230,8 +229,7 @@ CUSTOMER_COUNTS_BY_COUNTRY_SQL = (
 def outlier_countries(customers: DataFrame, low: int = 2000, high: int = 5000) -> DataFrame:
     """Country codes with strictly more than ``high`` or fewer than ``low`` customer rows."""
     counts = country_counts(customers)
-    outside = (F.col("num_customers") > high) | (F.col("num_customers") < low)
-    return counts.where(outside).select("country_code")
+    return counts.where(outside_band(F.col("num_customers"), low, high)).select("country_code")
 
 
 OUTLIER_COUNTRIES_SQL = """
