@@ -2,7 +2,9 @@
 
 The session enables adaptive query execution so that Spark measures shuffle sizes at run
 time: a join side that turns out small is broadcast, partitions are coalesced, and a
-partition made huge by one hot customer is split across tasks (skew join).
+partition made huge by one hot customer is split across tasks (skew join). Streaming
+state (the keys of every landed line, per-customer subtotals) lives in RocksDB, so it
+can outgrow executor memory, with changelog checkpoints to keep commits small.
 """
 
 from __future__ import annotations
@@ -20,6 +22,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
