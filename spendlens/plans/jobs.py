@@ -15,7 +15,7 @@ from spendlens.functions.expressions import age_range
 from spendlens.operators import approx, merge, ordering, quality
 from spendlens.operators.filters import outside_band
 from spendlens.operators.joins import attach, attach_group_size
-from spendlens.plans import render, reports, run
+from spendlens.plans import monitoring, render, reports, run
 from spendlens.session import scratch_path
 from spendlens.sources import generate, ingest, lines, sinks
 from spendlens.sources.lines import CUSTOMER_LAYOUT, TXN_LAYOUT
@@ -388,3 +388,22 @@ def stream_country_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_age_gender_stats(spark: SparkSession, folder: str) -> DataFrame:
     return _stream_report(spark, folder, "age_gender_stats")
+
+
+# --- landing monitoring ----------------------------------------------------------------
+
+
+def landing_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file of both line tables: batch day, landings and days late."""
+    t = _tables(spark, folder)
+    return monitoring.landing_lag(t.customer_lines, "customer_lines").unionByName(
+        monitoring.landing_lag(t.txn_lines, "txn_lines")
+    )
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected landed lines of both line tables per batch day and reason."""
+    t = _tables(spark, folder)
+    return monitoring.quarantine_summary(t.customer_lines, CUSTOMER_LAYOUT, "customer_lines").unionByName(
+        monitoring.quarantine_summary(t.txn_lines, TXN_LAYOUT, "txn_lines")
+    )

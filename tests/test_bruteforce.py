@@ -158,3 +158,25 @@ def test_outlier_countries_raw_matches_python(spark, data_dir, folder):
         expected = sorted((k for k, n in counts.items() if n > high or n < low), key=repr)
         got = jobs.outlier_countries_raw(spark, path, low, high).collect()
         assert sorted((r.country_code for r in got), key=repr) == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_quarantine_summary_matches_python(spark, data_dir, folder):
+    import datetime as dt
+
+    path = f"{data_dir}/{folder}"
+    t = Tables(spark, path)
+    expected = {}
+    for table, source, layout in (("customer_lines", t.customer_lines, L.CUSTOMER_LAYOUT),
+                                  ("txn_lines", t.txn_lines, L.TXN_LAYOUT)):
+        _, reasons = python_scans(source.collect(), layout)
+        for (file_name, _, _, _), found in reasons.items():
+            match = re.search(r"(\d{4}-\d{2}-\d{2})", file_name)
+            day = dt.date.fromisoformat(match.group(1)) if match else None
+            for reason in found:
+                lines, files = expected.setdefault((table, day, reason), (0, set()))
+                files.add(file_name)
+                expected[(table, day, reason)] = (lines + 1, files)
+    got = {(r.table_name, r.batch_day, r.reason): (r.num_lines, r.num_files)
+           for r in jobs.quarantine_summary(spark, path).collect()}
+    assert got == {k: (n, len(files)) for k, (n, files) in expected.items()}
