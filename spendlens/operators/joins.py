@@ -9,10 +9,12 @@ dimension:
 
 A key repeated in the dimension fans out: the fact row pairs with every copy.
 
-No join here forces a broadcast. The dimension grows with the data, so the physical
-strategy is left to Spark: a side estimated or measured (adaptive execution) below the
-broadcast threshold is broadcast, larger ones are shuffled, and adaptive skew handling
-splits the partition of a hot key.
+``attach`` suits facts with few rows per key (per-customer subtotals): the strategy is
+left to Spark, which broadcasts a side estimated or measured below its threshold and
+shuffles otherwise. ``attach_rows`` is for raw fact rows, where one key (a hot customer,
+or null) may hold a third of the table: it routes null keys around the join, joins the
+rows of hot keys against a broadcast of their few dimension rows, and shuffles only the
+rest, so no reducer receives a hot key's rows. Broadcasts happen only after a count.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.expressions import fail_when, guarded
+from spendlens.session import checkpoint_dir
 
 ON_MISSING = ("keep", "drop", "error")
 _MATCHED = "_dim_matched"
@@ -131,3 +134,58 @@ FROM customers c
 JOIN (SELECT country_code, COUNT(*) AS num_customers FROM customers GROUP BY country_code) s
   ON c.country_code IS NOT DISTINCT FROM s.country_code
 """
+
+
+def hot_keys(fact: DataFrame, key: str) -> DataFrame:
+    """Non-null keys holding more rows than an average shuffle partition, checkpointed.
+
+    Fewer such keys than there are shuffle partitions can exist, so the result is
+    bounded by a setting, not by the data. Counting is one partial aggregation of the key
+    column.
+    """
+    spark = fact.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    threshold = max(1, fact.count() // partitions)
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    checkpoint_dir(spark)
+    return counts.where(F.col("_rows") > threshold).select(key).checkpoint(eager=True)
+
+
+def _null_key_rows(fact: DataFrame, dim: DataFrame, key: str, on_missing: str, what: str, extra) -> DataFrame:
+    """The fact rows with a null key under ``on_missing``: they can never match."""
+    rows = fact.where(F.col(key).isNull())
+    if on_missing == "error":
+        rows = rows.where(fail_when(F.lit(True), missing_key_message(key, what, extra)))
+    elif on_missing == "drop":
+        rows = rows.where(F.lit(False))
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in dim.schema.fields if f.name != key]
+    return rows.select(key, *[c for c in fact.columns if c != key], *nulls)
+
+
+def attach_rows(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    on_missing: str = "keep",
+    what: str = "customer",
+    name_in_error: Sequence[str] = (),
+) -> DataFrame:
+    """``attach`` for raw fact rows, safe when one key holds a large share of them.
+
+    Rows split three ways: null keys (never joined), keys hotter than a shuffle
+    partition (joined to a broadcast of their dimension rows - no shuffle), and the rest
+    (an ordinary join without the hot keys). The result equals ``attach``.
+    """
+    _check_policy(on_missing)
+    hot = F.broadcast(hot_keys(fact, key))
+    keyed = fact.where(F.col(key).isNotNull())
+    hot_dim = broadcast_if_small(dim.join(hot, key, "left_semi"))
+    parts = [
+        attach(keyed.join(hot, key, "left_semi"), hot_dim, key, on_missing, what, name_in_error),
+        attach(keyed.join(hot, key, "left_anti"), dim.join(hot, key, "left_anti"), key, on_missing, what, name_in_error),
+        _null_key_rows(fact, dim, key, on_missing, what, name_in_error),
+    ]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.expressions import age_range
 from spendlens.operators import approx, merge, ordering, quality
 from spendlens.operators.filters import outside_band
-from spendlens.operators.joins import attach, attach_group_size
+from spendlens.operators.joins import attach_group_size, attach_rows
 from spendlens.plans import monitoring, render, reports, run
 from spendlens.session import scratch_path
 from spendlens.sources import generate, ingest, lines, sinks
@@ -131,7 +131,7 @@ _JOINED_COLUMNS = TXN_COLUMNS + CUSTOMER_ATTRIBUTES
 
 def _join(spark: SparkSession, folder: str, on_missing: str) -> DataFrame:
     t = _tables(spark, folder)
-    joined = attach(t.txns, t.customers, "cust_id", on_missing, name_in_error=["trans_id"])
+    joined = attach_rows(t.txns, t.customers, "cust_id", on_missing, name_in_error=["trans_id"])
     return joined.select(*_JOINED_COLUMNS)
 
 
