@@ -189,3 +189,20 @@ def attach_rows(
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+def without_keys(fact: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Fact rows whose ``key`` is null or absent from the distinct ``keys`` (an anti join).
+
+    Hot-key-safe like ``attach_rows``: null keys skip the join, hot keys are checked
+    against a broadcast of the few of them present in ``keys``, and only the remaining
+    rows are shuffled against the remaining keys.
+    """
+    hot = F.broadcast(hot_keys(fact, key))
+    keyed = fact.where(F.col(key).isNotNull())
+    hot_rows = keyed.join(hot, key, "left_semi").join(
+        F.broadcast(keys.join(hot, key, "left_semi")), key, "left_anti"
+    )
+    cold_rows = keyed.join(hot, key, "left_anti").join(keys.join(hot, key, "left_anti"), key, "left_anti")
+    null_rows = fact.where(F.col(key).isNull())
+    return hot_rows.select(*fact.columns).unionByName(cold_rows.select(*fact.columns)).unionByName(null_rows)

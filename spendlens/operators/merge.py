@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.operators.joins import without_keys
 from spendlens.sources.lines import CUSTOMER_LAYOUT, FILE_COLUMNS, TXN_LAYOUT, Layout, valid_lines
 from spendlens.sources.tables import CUSTOMER_COLUMNS, TXN_COLUMNS
 
@@ -49,7 +50,7 @@ def upsert_customers(customers: DataFrame, customer_lines: DataFrame) -> DataFra
     output again gives the same table.
     """
     landed = dedupe_customers_last_wins(customer_lines).select(*CUSTOMER_COLUMNS)
-    kept = customers.join(landed.select("cust_id"), "cust_id", "left_anti").select(*CUSTOMER_COLUMNS).distinct()
+    kept = without_keys(customers.select(*CUSTOMER_COLUMNS), landed.select("cust_id"), "cust_id").distinct()
     return kept.unionByName(landed)
 
 
@@ -57,10 +58,11 @@ def upsert_transactions(txns: DataFrame, txn_lines: DataFrame) -> DataFrame:
     """Published transactions with every landed trans_id replaced by its last landed record.
 
     Other rows pass unchanged, repeats and null trans_id included (a null key never
-    matches in the anti join). Each landed trans_id appears exactly once.
+    matches). Each landed trans_id appears exactly once. The anti join splits out null
+    and hot ids, so a repeated id holding many rows never lands on one reducer.
     """
     landed = landed_winners(txn_lines, TXN_LAYOUT, "trans_id").select(*TXN_COLUMNS)
-    kept = txns.join(landed.select("trans_id"), "trans_id", "left_anti").select(*TXN_COLUMNS)
+    kept = without_keys(txns.select(*TXN_COLUMNS), landed.select("trans_id"), "trans_id")
     return kept.unionByName(landed)
 
 
