@@ -77,3 +77,29 @@ def test_generated_files_read_back_strictly(spark, out_dir):
     assert os.path.isdir(f"{out_dir}/c")
     back = sinks.read_delimited(spark, f"{out_dir}/t", TXN_LAYOUT)
     assert back.count() == 1000 and back.where(F.col("trans_total").isNull()).count() == 0
+
+
+def test_sorted_report_is_written_in_order(spark, out_dir):
+    import glob
+
+    from pyspark.sql import functions as F
+
+    from spendlens.plans import render, reports
+    from spendlens.sources.tables import CUSTOMERS_SCHEMA, TXNS_SCHEMA
+
+    ids = spark.range(1, 3001, numPartitions=6)
+    customers = ids.select(
+        F.col("id").alias("cust_id"), F.lit("n").alias("name"), F.lit(30).alias("age"), F.lit("m").alias("gender"),
+        F.lit(1).alias("country_code"), F.lit(1.5).alias("salary"),
+    ).select(*[F.col(f.name).cast(f.dataType) for f in CUSTOMERS_SCHEMA.fields])
+    txns = ids.select(
+        F.col("id").alias("trans_id"), ((F.col("id") * 7919) % 3000 + 1).alias("cust_id"),
+        F.lit(2).alias("trans_total"), F.lit(1).alias("trans_num_items"), F.lit("d").alias("trans_desc"),
+    ).select(*[F.col(f.name).cast(f.dataType) for f in TXNS_SCHEMA.fields])
+    target = f"{out_dir}/sorted"
+    sinks.write_lines(render.customer_summary_sorted_lines(reports.customer_summary_sorted(customers, txns)), target)
+    written = []
+    for part in sorted(glob.glob(f"{target}/part-*")):
+        with open(part, encoding="utf-8") as handle:
+            written += [int(line.split("\t")[0]) for line in handle]
+    assert written == list(range(1, 3001))
