@@ -34,6 +34,11 @@ _MATCHED = "_dim_matched"
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether counting shows ``df`` has at most ``max_rows`` rows (stops counting past it)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast if counting shows at most ``max_rows`` rows.
 
@@ -41,7 +46,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     which is cheap to count: a proven-small side is broadcast at plan time, so the large
     side is never shuffled; otherwise the join is left to Spark's own choice.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def _check_policy(on_missing: str) -> None:
@@ -169,17 +174,22 @@ def attach_rows(
     on_missing: str = "keep",
     what: str = "customer",
     name_in_error: Sequence[str] = (),
+    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """``attach`` for raw fact rows, safe when one key holds a large share of them.
 
-    Rows split three ways: null keys (never joined), keys hotter than a shuffle
-    partition (joined to a broadcast of their dimension rows - no shuffle), and the rest
-    (an ordinary join without the hot keys). The result equals ``attach``.
+    A dimension proven small by counting is simply broadcast: the fact is never
+    shuffled, so no key can be hot. Otherwise rows split three ways: null keys (never
+    joined), keys hotter than a shuffle partition (joined to a broadcast of their
+    dimension rows - no shuffle), and the rest (an ordinary join without the hot keys).
+    The result equals ``attach``.
     """
     _check_policy(on_missing)
+    if is_small(dim, max_broadcast_rows):
+        return attach(fact, F.broadcast(dim), key, on_missing, what, name_in_error)
     hot = F.broadcast(hot_keys(fact, key))
     keyed = fact.where(F.col(key).isNotNull())
-    hot_dim = broadcast_if_small(dim.join(hot, key, "left_semi"))
+    hot_dim = broadcast_if_small(dim.join(hot, key, "left_semi"), max(max_broadcast_rows, 1))
     parts = [
         attach(keyed.join(hot, key, "left_semi"), hot_dim, key, on_missing, what, name_in_error),
         attach(keyed.join(hot, key, "left_anti"), dim.join(hot, key, "left_anti"), key, on_missing, what, name_in_error),
@@ -191,13 +201,18 @@ def attach_rows(
     return result
 
 
-def without_keys(fact: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def without_keys(
+    fact: DataFrame, keys: DataFrame, key: str, max_broadcast_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
     """Fact rows whose ``key`` is null or absent from the distinct ``keys`` (an anti join).
 
-    Hot-key-safe like ``attach_rows``: null keys skip the join, hot keys are checked
-    against a broadcast of the few of them present in ``keys``, and only the remaining
-    rows are shuffled against the remaining keys.
+    Hot-key-safe like ``attach_rows``: ``keys`` proven small are broadcast; otherwise
+    null keys skip the join, hot keys are checked against a broadcast of the few of them
+    present in ``keys``, and only the remaining rows are shuffled against the remaining
+    keys.
     """
+    if is_small(keys, max_broadcast_rows):
+        return fact.join(F.broadcast(keys), key, "left_anti").select(*fact.columns)
     hot = F.broadcast(hot_keys(fact, key))
     keyed = fact.where(F.col(key).isNotNull())
     hot_rows = keyed.join(hot, key, "left_semi").join(
