@@ -292,14 +292,14 @@ def sink_csv_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generate_tables(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
-    """Generate tables as large as the folder's, publish them as text, profile the files."""
+    """Generate tables as large as the folder's, publish them as headerless text, load
+    the text strictly into Parquet tables, and profile what was loaded."""
     t = _tables(spark, folder)
     n_customers, n_txns = t.customers.count(), t.txns.count()
     root = scratch_path(spark, "generated")
     customers_path, txns_path = f"{root}/customers", f"{root}/transactions"
     generate.publish_generated(spark, n_customers, n_txns, customers_path, txns_path, seed)
-    customers = sinks.read_delimited(spark, customers_path, CUSTOMER_LAYOUT)
-    txns = sinks.read_delimited(spark, txns_path, TXN_LAYOUT)
+    customers, txns = ingest.publish_text_tables(spark, customers_path, txns_path, f"{root}/tables")
     return generate.profile(customers, "customers", "cust_id").unionByName(
         generate.profile(txns, "txns", "trans_id")
     )
