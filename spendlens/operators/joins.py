@@ -149,7 +149,8 @@ def hot_keys(fact: DataFrame, key: str) -> DataFrame:
     column.
     """
     spark = fact.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    partitions = int(setting) if setting.isdigit() else 200
     threshold = max(1, fact.count() // partitions)
     counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     checkpoint_dir(spark)
