@@ -10,7 +10,7 @@ import pytest
 from conftest import GOLDEN_CUSTOMERS, make_customers, make_lines, make_txns, rows_of
 from spendlens.operators import merge
 from spendlens.sources import ingest, sinks
-from spendlens.sources.lines import CUSTOMER_LAYOUT, TXN_LAYOUT
+from spendlens.sources.lines import CUSTOMER_LAYOUT
 
 DAY1 = dt.datetime(2026, 3, 1, 8, 0)
 DAY2 = dt.datetime(2026, 3, 2, 8, 0)
