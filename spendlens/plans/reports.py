@@ -101,18 +101,37 @@ def _strict_or_drop(on_missing: str) -> str:
     return on_missing
 
 
-def country_summary_from(subtotals: DataFrame, customers: DataFrame, on_missing: str = "error") -> DataFrame:
+def country_spans(subtotals: DataFrame, customers: DataFrame, on_missing: str = "error") -> DataFrame:
+    """Per country of matched buyers: smallest and largest amount, still exact decimals.
+
+    Spans of disjoint sets of transactions merge with ``merge_spans``.
+    """
     policy = _strict_or_drop(on_missing)
     matched = attach(subtotals, customers.select("cust_id", "country_code"), "cust_id", policy)
-    spans = matched.groupBy("country_code").agg(
-        F.min("min_total").cast("double").alias("min_total"),
-        F.max("max_total").cast("double").alias("max_total"),
+    return merge_spans(matched)
+
+
+def merge_spans(partials: DataFrame) -> DataFrame:
+    """Combine per-country spans: the least minimum and the greatest maximum."""
+    return partials.groupBy("country_code").agg(
+        F.min("min_total").alias("min_total"), F.max("max_total").alias("max_total")
     )
+
+
+def finish_country_summary(spans: DataFrame, customers: DataFrame) -> DataFrame:
+    """Attach every country's customer count to its spans; amounts as double."""
     return null_safe_join(spans, country_counts(customers), ["country_code"]).select(
-        "country_code", "num_customers", "min_total", "max_total"
+        "country_code",
+        "num_customers",
+        F.col("min_total").cast("double").alias("min_total"),
+        F.col("max_total").cast("double").alias("max_total"),
     )
 
 
+def country_summary_from(subtotals: DataFrame, customers: DataFrame, on_missing: str = "error") -> DataFrame:
+    return finish_country_summary(country_spans(subtotals, customers, on_missing), customers)
+
+
 def country_summary(customers: DataFrame, txns: DataFrame, on_missing: str = "error") -> DataFrame:
     """Per country of matched buyers: all its customer rows, smallest and largest amount.
 
@@ -123,25 +142,42 @@ def country_summary(customers: DataFrame, txns: DataFrame, on_missing: str = "er
     return country_summary_from(buyer_subtotals(txns), customers, on_missing)
 
 
-def age_gender_stats_from(subtotals: DataFrame, customers: DataFrame, on_missing: str = "error") -> DataFrame:
+def age_gender_partials(subtotals: DataFrame, customers: DataFrame, on_missing: str = "error") -> DataFrame:
+    """Per (age decade, gender): exact min, max, sum and count of amounts, unfinished.
+
+    Partials of disjoint sets of transactions merge with ``merge_age_gender``.
+    """
     policy = _strict_or_drop(on_missing)
     labelled = customers.select("cust_id", age_range(F.col("age")).alias("age_range"), "gender")
-    matched = attach(subtotals, labelled, "cust_id", policy)
-    grouped = matched.groupBy("age_range", "gender").agg(
-        F.min("min_total").cast("double").alias("min_total"),
-        F.max("max_total").cast("double").alias("max_total"),
-        F.sum("sum_total").cast("double").alias("sum_total"),
+    return merge_age_gender(attach(subtotals, labelled, "cust_id", policy))
+
+
+def merge_age_gender(partials: DataFrame) -> DataFrame:
+    """Combine (age decade, gender) partials: extremes of extremes, sums of sums."""
+    return partials.groupBy("age_range", "gender").agg(
+        F.min("min_total").alias("min_total"),
+        F.max("max_total").alias("max_total"),
+        F.sum("sum_total").alias("sum_total"),
         F.sum("num_totals").alias("num_totals"),
     )
-    return grouped.select(
+
+
+def finish_age_gender(partials: DataFrame) -> DataFrame:
+    """Amounts as double; mean = exact sum / count, null without amounts."""
+    total = F.col("sum_total").cast("double")
+    return partials.select(
         "age_range",
         "gender",
-        "min_total",
-        "max_total",
-        F.when(F.col("num_totals") > 0, F.col("sum_total") / F.col("num_totals")).alias("avg_total"),
+        F.col("min_total").cast("double").alias("min_total"),
+        F.col("max_total").cast("double").alias("max_total"),
+        F.when(F.col("num_totals") > 0, total / F.col("num_totals")).alias("avg_total"),
     )
 
 
+def age_gender_stats_from(subtotals: DataFrame, customers: DataFrame, on_missing: str = "error") -> DataFrame:
+    return finish_age_gender(age_gender_partials(subtotals, customers, on_missing))
+
+
 def age_gender_stats(customers: DataFrame, txns: DataFrame, on_missing: str = "error") -> DataFrame:
     """Per (age decade, gender): min, max and exact mean transaction amount.
 
