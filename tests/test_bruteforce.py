@@ -180,3 +180,89 @@ def test_quarantine_summary_matches_python(spark, data_dir, folder):
     got = {(r.table_name, r.batch_day, r.reason): (r.num_lines, r.num_files)
            for r in jobs.quarantine_summary(spark, path).collect()}
     assert got == {k: (n, len(files)) for k, (n, files) in expected.items()}
+
+
+def strict_fields(line: str, layout):
+    """Parsed fields of a valid line, or None when the strict rules reject it."""
+    parts = split(line)
+    if len(parts) != len(layout.fields):
+        return None
+    values = []
+    for raw, f in zip(parts, layout.fields):
+        value = raw if f.kind == "text" else parse(raw, f.kind)
+        if value is None:
+            return None
+        values.append(value)
+    return tuple(values)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_ingest_dedupe_and_upserts_match_python(spark, data_dir, folder):
+    from spendlens.operators import merge
+    from spendlens.sources import ingest
+
+    t = Tables(spark, f"{data_dir}/{folder}")
+    for source, layout in ((t.customer_lines, L.CUSTOMER_LAYOUT), (t.txn_lines, L.TXN_LAYOUT)):
+        earliest = {}
+        for r in source.collect():
+            key = (r.file_name, r.line_no)
+            if key not in earliest or r.landed_at < earliest[key][0]:
+                earliest[key] = (r.landed_at, r.line)
+        expected = sorted(
+            (f, n, at, *fields)
+            for (f, n), (at, line) in earliest.items()
+            if (fields := strict_fields(line, layout)) is not None
+        )
+        got = sorted(tuple(r) for r in ingest.ingest_lines(source, layout).collect())
+        assert got == expected
+
+    winners = {}
+    for r in t.customer_lines.collect():
+        fields = strict_fields(r.line, L.CUSTOMER_LAYOUT)
+        if fields is None:
+            continue
+        order = (r.landed_at, r.file_name, r.line_no)
+        if fields[0] not in winners or order > winners[fields[0]][0]:
+            winners[fields[0]] = (order, fields)
+    got = {r.cust_id: tuple(r) for r in merge.dedupe_customers_last_wins(t.customer_lines).collect()}
+    assert got == {k: (*fields, *(order[0], order[1], order[2])) for k, (order, fields) in winners.items()}
+
+    published = [tuple(r) for r in t.customers.collect()]
+    expected_customers = sorted(
+        {row for row in published if row[0] not in winners} | {fields for _, fields in winners.values()}, key=repr
+    )
+    got_customers = sorted((tuple(r) for r in merge.upsert_customers(t.customers, t.customer_lines).collect()), key=repr)
+    assert got_customers == expected_customers
+
+    txn_winners = {}
+    for r in t.txn_lines.collect():
+        fields = strict_fields(r.line, L.TXN_LAYOUT)
+        if fields is None:
+            continue
+        order = (r.landed_at, r.file_name, r.line_no)
+        if fields[0] not in txn_winners or order > txn_winners[fields[0]][0]:
+            txn_winners[fields[0]] = (order, fields)
+    expected_txns = sorted(
+        [tuple(r) for r in t.txns.collect() if r.trans_id is None or r.trans_id not in txn_winners]
+        + [fields for _, fields in txn_winners.values()],
+        key=repr,
+    )
+    got_txns = sorted((tuple(r) for r in merge.upsert_transactions(t.txns, t.txn_lines).collect()), key=repr)
+    assert got_txns == expected_txns
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_merge_partial_totals_matches_python(spark, data_dir, folder):
+    from spendlens.sources import ingest
+
+    path = f"{data_dir}/{folder}"
+    t = Tables(spark, path)
+    totals: dict = {}
+    rows = [(r.cust_id, r.trans_total) for r in t.txns.collect()]
+    rows += [(r.cust_id, r.trans_total) for r in ingest.ingest_lines(t.txn_lines, L.TXN_LAYOUT).collect()]
+    for cust_id, amount in rows:
+        count, total = totals.get(cust_id, (0, None))
+        totals[cust_id] = (count + 1, total if amount is None else (amount if total is None else total + amount))
+    expected = {k: (n, None if s is None else float(s)) for k, (n, s) in totals.items()}
+    got = {r.cust_id: (r.num_trans, r.total_sum) for r in jobs.merge_partial_totals(spark, path).collect()}
+    assert got == expected
