@@ -51,3 +51,24 @@ def approx_buyers_by_age_gender(customers: DataFrame, txns: DataFrame, rsd: floa
     labelled = customers.select("cust_id", age_range(F.col("age")).alias("age_range"), "gender")
     rows = _buyer_groups(labelled, txns, ["age_range", "gender"])
     return distinct_per_group(rows, ["age_range", "gender"], "cust_id", rsd)
+
+
+# The exact distinct-buyer counts in plain SQL over ``customers`` and ``txns``, used as tests.
+BUYERS_BY_COUNTRY_SQL = """
+SELECT c.country_code, COUNT(DISTINCT t.cust_id) AS buyers
+FROM txns t JOIN customers c ON t.cust_id = c.cust_id
+GROUP BY c.country_code
+"""
+
+BUYERS_BY_AGE_GENDER_SQL = """
+WITH labelled AS (
+  SELECT cust_id, gender,
+         CASE WHEN age BETWEEN 10 AND 19 THEN '[10-20)' WHEN age BETWEEN 20 AND 29 THEN '[20-30)'
+              WHEN age BETWEEN 30 AND 39 THEN '[30-40)' WHEN age BETWEEN 40 AND 49 THEN '[40-50)'
+              WHEN age BETWEEN 50 AND 59 THEN '[50-60)' WHEN age IS NOT NULL THEN '[60-70)'
+         END AS age_range
+  FROM customers)
+SELECT l.age_range, l.gender, COUNT(DISTINCT t.cust_id) AS buyers
+FROM txns t JOIN labelled l ON t.cust_id = l.cust_id
+GROUP BY l.age_range, l.gender
+"""
