@@ -360,8 +360,7 @@ def stream_upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
         f"{root}/checkpoint",
     )
     stream_reports.run_until_caught_up(query)
-    table = spark.read.schema(stream_ingest.UPSERT_TABLE_SCHEMA).parquet(f"{root}/table")
-    return table.select(*CUSTOMER_COLUMNS)
+    return stream_ingest.current_customers(spark, f"{root}/table").select(*CUSTOMER_COLUMNS)
 
 
 def _stream_report(spark: SparkSession, folder: str, report: str) -> DataFrame:
