@@ -369,7 +369,7 @@ def _stream_report(spark: SparkSession, folder: str, report: str) -> DataFrame:
         _landed_stream(spark, folder, "txn_lines"),
         _tables(spark, folder).customers,
         report,
-        f"{root}/subtotals",
+        f"{root}/state",
         f"{root}/report",
         f"{root}/checkpoint",
     )
