@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators.joins import without_keys
-from spendlens.sources.lines import CUSTOMER_LAYOUT, FILE_COLUMNS, TXN_LAYOUT, Layout, valid_lines
+from spendlens.sources.ingest import INGEST_TRANSACTION_LINES_SQL
+from spendlens.sources.lines import (
+    CUSTOMER_LAYOUT,
+    FILE_COLUMNS,
+    TXN_LAYOUT,
+    VALID_CUSTOMER_LINES_SQL,
+    VALID_TRANSACTION_LINES_SQL,
+    Layout,
+    valid_lines,
+)
 from spendlens.sources.tables import CUSTOMER_COLUMNS, TXN_COLUMNS
 
 LANDING_ORDER = ("landed_at", "file_name", "line_no")
@@ -81,3 +90,42 @@ def spend_subtotals(txns: DataFrame) -> DataFrame:
     return txns.groupBy("cust_id").agg(
         F.count(F.lit(1)).alias("num_trans"), F.sum("trans_total").alias("total_sum")
     )
+
+
+# The merges in plain SQL over the published and landed tables, used as tests.
+_CUSTOMER_WINNERS_SQL = f"""
+SELECT * FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY cust_id ORDER BY landed_at DESC, file_name DESC, line_no DESC) AS pick
+  FROM ({VALID_CUSTOMER_LINES_SQL})) WHERE pick = 1
+"""
+
+DEDUPE_CUSTOMERS_LAST_WINS_SQL = f"""
+SELECT cust_id, name, age, gender, country_code, salary, landed_at, file_name, line_no
+FROM ({_CUSTOMER_WINNERS_SQL})
+"""
+
+UPSERT_CUSTOMERS_SQL = f"""
+WITH winners AS ({_CUSTOMER_WINNERS_SQL})
+SELECT DISTINCT cust_id, name, age, gender, country_code, salary FROM customers c
+WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.cust_id = c.cust_id)
+UNION ALL
+SELECT cust_id, name, age, gender, country_code, salary FROM winners
+"""
+
+UPSERT_TRANSACTIONS_SQL = f"""
+WITH winners AS (
+  SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY trans_id ORDER BY landed_at DESC, file_name DESC, line_no DESC) AS pick
+    FROM ({VALID_TRANSACTION_LINES_SQL})) WHERE pick = 1)
+SELECT trans_id, cust_id, trans_total, trans_num_items, trans_desc FROM txns t
+WHERE t.trans_id IS NULL OR NOT EXISTS (SELECT 1 FROM winners w WHERE w.trans_id = t.trans_id)
+UNION ALL
+SELECT trans_id, cust_id, trans_total, trans_num_items, trans_desc FROM winners
+"""
+
+MERGE_PARTIAL_TOTALS_SQL = f"""
+WITH landed AS ({INGEST_TRANSACTION_LINES_SQL}),
+everything AS (SELECT cust_id, trans_total FROM txns UNION ALL SELECT cust_id, trans_total FROM landed)
+SELECT cust_id, COUNT(*) AS num_trans, CAST(SUM(trans_total) AS DOUBLE) AS total_sum
+FROM everything GROUP BY cust_id
+"""

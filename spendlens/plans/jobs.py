@@ -238,6 +238,12 @@ def outlier_countries_raw(spark: SparkSession, folder: str, low: int = 2000, hig
     return counts.where(outside_band(F.col("_n"), low, high)).select("country_code")
 
 
+OUTLIER_COUNTRIES_RAW_SQL = f"""
+SELECT country_code FROM ({lines.SCAN_UNTYPED_CUSTOMERS_SQL})
+GROUP BY country_code HAVING COUNT(id) > 5000 OR COUNT(id) < 2000
+"""
+
+
 def sort_lines_numeric(spark: SparkSession, folder: str) -> DataFrame:
     return ordering.sort_lines_numeric(_tables(spark, folder).customer_lines)
 

@@ -215,3 +215,80 @@ def split_fields(lines: DataFrame) -> DataFrame:
     return parts.select(
         *FILE_COLUMNS, F.col("_parts").alias("fields"), F.size("_parts").cast("int").alias("field_count")
     )
+
+
+# The scans stated in plain SQL over a landed-line table, used as tests. Each field is
+# parsed by the same rules; ``landed_at`` is given in UTC.
+def parsed_lines_sql(layout: Layout, table: str, mode: str) -> str:
+    stripped = "CASE WHEN right(line, 1) = chr(13) THEN left(line, length(line) - 1) ELSE line END"
+    checks, fields = [], []
+    for i, f in enumerate(layout.fields, start=1):
+        raw = f"parts[{i}]"
+        if f.kind in ("long", "int"):
+            sql_type = "BIGINT" if f.kind == "long" else "INTEGER"
+            value = f"CASE WHEN regexp_full_match({raw}, '-?[0-9]+') THEN TRY_CAST({raw} AS {sql_type}) END"
+        elif f.kind in ("double", "money"):
+            sql_type = "DOUBLE" if f.kind == "double" else "DECIMAL(18,2)"
+            text = f"trim({raw}, ' ')"
+            pattern = "[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?"
+            value = f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {sql_type}) END"
+        else:
+            value = raw if mode == "strict" else f"NULLIF({raw}, '')"
+        if f.kind != "text":
+            checks.append(f"({value}) IS NOT NULL")
+        if mode == "untyped":
+            value = f"NULLIF({raw}, '')"
+        fields.append(f"{value} AS {f.raw_name if mode == 'untyped' else f.name}")
+    reason = (
+        f"CASE WHEN len(parts) <> {len(layout.fields)} THEN 'field_count' "
+        f"WHEN NOT ({' AND '.join(checks)}) THEN 'bad_number' END"
+    )
+    return (
+        f"WITH split AS (SELECT file_name, line_no, landed_at AT TIME ZONE 'UTC' AS landed_at, line, "
+        f"string_split({stripped}, ',') AS parts FROM {table}) "
+        f"SELECT file_name, line_no, landed_at, line, {', '.join(fields)}, {reason} AS reason FROM split"
+    )
+
+
+def _columns(layout: Layout, raw: bool = False) -> str:
+    return ", ".join(f.raw_name if raw else f.name for f in layout.fields)
+
+
+SCAN_UNTYPED_CUSTOMERS_SQL = (
+    f"SELECT file_name, line_no, landed_at, {_columns(CUSTOMER_LAYOUT, True)} "
+    f"FROM ({parsed_lines_sql(CUSTOMER_LAYOUT, 'customer_lines', 'untyped')})"
+)
+SCAN_UNTYPED_TRANSACTIONS_SQL = (
+    f"SELECT file_name, line_no, landed_at, {_columns(TXN_LAYOUT, True)} "
+    f"FROM ({parsed_lines_sql(TXN_LAYOUT, 'txn_lines', 'untyped')})"
+)
+SCAN_TYPED_CUSTOMERS_SQL = (
+    f"SELECT file_name, line_no, landed_at, {_columns(CUSTOMER_LAYOUT)} "
+    f"FROM ({parsed_lines_sql(CUSTOMER_LAYOUT, 'customer_lines', 'typed')})"
+)
+SCAN_TYPED_TRANSACTIONS_SQL = (
+    f"SELECT file_name, line_no, landed_at, {_columns(TXN_LAYOUT)} "
+    f"FROM ({parsed_lines_sql(TXN_LAYOUT, 'txn_lines', 'typed')})"
+)
+QUARANTINE_CUSTOMER_LINES_SQL = (
+    f"SELECT file_name, line_no, landed_at, line, reason "
+    f"FROM ({parsed_lines_sql(CUSTOMER_LAYOUT, 'customer_lines', 'strict')}) WHERE reason IS NOT NULL"
+)
+QUARANTINE_TRANSACTION_LINES_SQL = (
+    f"SELECT file_name, line_no, landed_at, line, reason "
+    f"FROM ({parsed_lines_sql(TXN_LAYOUT, 'txn_lines', 'strict')}) WHERE reason IS NOT NULL"
+)
+VALID_CUSTOMER_LINES_SQL = (
+    f"SELECT file_name, line_no, landed_at, {_columns(CUSTOMER_LAYOUT)} "
+    f"FROM ({parsed_lines_sql(CUSTOMER_LAYOUT, 'customer_lines', 'strict')}) WHERE reason IS NULL"
+)
+VALID_TRANSACTION_LINES_SQL = (
+    f"SELECT file_name, line_no, landed_at, {_columns(TXN_LAYOUT)} "
+    f"FROM ({parsed_lines_sql(TXN_LAYOUT, 'txn_lines', 'strict')}) WHERE reason IS NULL"
+)
+
+SPLIT_FIELDS_SQL = (
+    "SELECT file_name, line_no, landed_at AT TIME ZONE 'UTC' AS landed_at, parts AS fields, "
+    "CAST(len(parts) AS INTEGER) AS field_count FROM (SELECT *, string_split(CASE WHEN right(line, 1) = chr(13) "
+    "THEN left(line, length(line) - 1) ELSE line END, ',') AS parts FROM txn_lines)"
+)
