@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.expressions import double_text, fixed6, text_or, tuple_text
+from spendlens.plans.reports import LEAST_ACTIVE_CUSTOMERS_SQL
 
 TAB = "\t"
 
@@ -98,3 +99,14 @@ def age_gender_stats_matched_lines(rows: DataFrame) -> DataFrame:
 def outlier_countries_lines(rows: DataFrame) -> DataFrame:
     """One country code per line."""
     return rows.select(tab_fields(F.col("country_code")).alias("line"))
+
+
+# Two of the layouts in plain SQL over ``customers`` and ``txns``, used as tests.
+CUSTOMERS_BY_AGE_LINES_SQL = (
+    "SELECT COALESCE(name, 'null') || chr(9) || CAST(age AS VARCHAR) AS line "
+    "FROM customers WHERE age BETWEEN 20 AND 50"
+)
+LEAST_ACTIVE_LINES_SQL = (
+    "SELECT '(' || COALESCE(CAST(cust_id AS VARCHAR), '') || ',' || COALESCE(name, '') || ')' || chr(9) "
+    f"|| CAST(num_trans AS VARCHAR) AS line FROM ({LEAST_ACTIVE_CUSTOMERS_SQL})"
+)

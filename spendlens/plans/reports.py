@@ -67,13 +67,18 @@ def customer_totals(customers: DataFrame, txns: DataFrame, on_missing: str = "ke
     return customer_totals_from(buyer_subtotals(txns), customers, on_missing)
 
 
-CUSTOMER_TOTALS_SQL = """
+def customer_totals_sql(txns: str = "txns") -> str:
+    """``customer_totals`` in SQL over the transactions relation named ``txns``."""
+    return f"""
 SELECT t.cust_id, c.name, COUNT(*) AS num_trans, CAST(SUM(t.trans_total) AS DOUBLE) AS total_sum
-FROM txns t LEFT JOIN customers c ON t.cust_id = c.cust_id
+FROM {txns} t LEFT JOIN customers c ON t.cust_id = c.cust_id
 GROUP BY t.cust_id, c.name
 """
 
 
+CUSTOMER_TOTALS_SQL = customer_totals_sql()
+
+
 def customer_summary(customers: DataFrame, txns: DataFrame, on_missing: str = "keep") -> DataFrame:
     """Per buyer (cust_id, name, salary): count, exact spend and smallest basket.
 
@@ -192,7 +197,9 @@ def age_gender_stats_matched(customers: DataFrame, txns: DataFrame) -> DataFrame
     return age_gender_stats(customers, txns, on_missing="drop")
 
 
-AGE_GENDER_STATS_MATCHED_SQL = """
+def age_gender_stats_matched_sql(txns: str = "txns") -> str:
+    """``age_gender_stats_matched`` in SQL over the transactions relation named ``txns``."""
+    return f"""
 WITH labelled AS (
   SELECT cust_id, gender,
          CASE WHEN age BETWEEN 10 AND 19 THEN '[10-20)' WHEN age BETWEEN 20 AND 29 THEN '[20-30)'
@@ -204,11 +211,27 @@ SELECT l.age_range, l.gender,
        CAST(MIN(t.trans_total) AS DOUBLE) AS min_total,
        CAST(MAX(t.trans_total) AS DOUBLE) AS max_total,
        CAST(SUM(t.trans_total) AS DOUBLE) / COUNT(t.trans_total) AS avg_total
-FROM txns t JOIN labelled l ON t.cust_id = l.cust_id
+FROM {txns} t JOIN labelled l ON t.cust_id = l.cust_id
 GROUP BY l.age_range, l.gender
 """
 
 
+AGE_GENDER_STATS_MATCHED_SQL = age_gender_stats_matched_sql()
+
+
+def country_summary_matched_sql(txns: str = "txns") -> str:
+    """``country_summary`` with unknown buyers dropped, in SQL over ``txns``."""
+    return f"""
+WITH sizes AS (SELECT country_code, COUNT(*) AS num_customers FROM customers GROUP BY country_code),
+spans AS (
+  SELECT c.country_code, CAST(MIN(t.trans_total) AS DOUBLE) AS min_total,
+         CAST(MAX(t.trans_total) AS DOUBLE) AS max_total
+  FROM {txns} t JOIN customers c ON t.cust_id = c.cust_id GROUP BY c.country_code)
+SELECT s.country_code, z.num_customers, s.min_total, s.max_total
+FROM spans s JOIN sizes z ON s.country_code IS NOT DISTINCT FROM z.country_code
+"""
+
+
 def _matched_counts(customers: DataFrame, txns: DataFrame) -> DataFrame:
     joined = attach(buyer_subtotals(txns), customers.select("cust_id", "name"), "cust_id", "drop")
     return joined.groupBy("cust_id", "name").agg(F.sum("num_ids").alias("num_trans"))
