@@ -9,7 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.sources.lines import Layout, quarantine
+from spendlens.sources.lines import (
+    QUARANTINE_CUSTOMER_LINES_SQL,
+    QUARANTINE_TRANSACTION_LINES_SQL,
+    Layout,
+    quarantine,
+)
 
 BATCH_DAY_PATTERN = r"(\d{4}-\d{2}-\d{2})"
 
@@ -63,3 +68,19 @@ def quarantine_summary(lines: DataFrame, layout: Layout, table_name: str) -> Dat
     return rejected.groupBy(batch_day(F.col("file_name")).alias("batch_day"), "reason").agg(
         F.count(F.lit(1)).alias("num_lines"), F.count_distinct("file_name").alias("num_files")
     ).select(F.lit(table_name).alias("table_name"), "batch_day", "reason", "num_lines", "num_files")
+
+
+_QUARANTINE_SUMMARY_SELECT = """
+SELECT '{table}' AS table_name,
+       CAST(NULLIF(regexp_extract(file_name, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1), '') AS DATE) AS batch_day,
+       reason, COUNT(*) AS num_lines, COUNT(DISTINCT file_name) AS num_files
+FROM ({rejected}) GROUP BY batch_day, reason"""
+
+# Rejected lines per batch day and reason in plain SQL, used as a test.
+QUARANTINE_SUMMARY_SQL = " UNION ALL ".join(
+    _QUARANTINE_SUMMARY_SELECT.format(table=table, rejected=rejected)
+    for table, rejected in (
+        ("customer_lines", QUARANTINE_CUSTOMER_LINES_SQL),
+        ("txn_lines", QUARANTINE_TRANSACTION_LINES_SQL),
+    )
+)

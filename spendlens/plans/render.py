@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.expressions import double_text, fixed6, text_or, tuple_text
-from spendlens.plans.reports import LEAST_ACTIVE_CUSTOMERS_SQL
+from spendlens.plans.reports import LEAST_ACTIVE_CUSTOMERS_SQL, country_summary_matched_sql
 
 TAB = "\t"
 
@@ -110,3 +110,8 @@ LEAST_ACTIVE_LINES_SQL = (
     "SELECT '(' || COALESCE(CAST(cust_id AS VARCHAR), '') || ',' || COALESCE(name, '') || ')' || chr(9) "
     f"|| CAST(num_trans AS VARCHAR) AS line FROM ({LEAST_ACTIVE_CUSTOMERS_SQL})"
 )
+COUNTRY_SUMMARY_LINES_SQL = (
+    "SELECT COALESCE(CAST(country_code AS VARCHAR), 'null') || ',' || CAST(num_customers AS VARCHAR) || chr(9) "
+    "|| COALESCE(printf('%.6f', min_total), 'null') || ',' || COALESCE(printf('%.6f', max_total), 'null') AS line "
+    f"FROM ({country_summary_matched_sql()})"
+)
