@@ -25,9 +25,15 @@ def batch_day(file_name) -> F.Column:
     return F.when(day != "", F.to_date(day))
 
 
+def utc_date(ts) -> F.Column:
+    """The calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
 def landing_lag(lines: DataFrame, table_name: str) -> DataFrame:
     """One row per landed file: its batch day, first and last landing, how many times it
-    landed, its distinct line count, and how many days after its batch day it first landed.
+    landed, its distinct line count, and how many days after its batch day it first landed
+    (landing dates are taken in UTC).
     """
     per_file = lines.groupBy("file_name").agg(
         F.min("landed_at").alias("first_landed_at"),
@@ -44,7 +50,7 @@ def landing_lag(lines: DataFrame, table_name: str) -> DataFrame:
         "last_landed_at",
         "landings",
         "num_lines",
-        F.date_diff(F.to_date("first_landed_at"), day).alias("days_late"),
+        F.date_diff(utc_date(F.col("first_landed_at")), day).alias("days_late"),
     )
 
 
