@@ -103,3 +103,17 @@ def test_sorted_report_is_written_in_order(spark, out_dir):
         with open(part, encoding="utf-8") as handle:
             written += [int(line.split("\t")[0]) for line in handle]
     assert written == list(range(1, 3001))
+
+
+def test_strict_report_writes_nothing_when_a_buyer_is_unknown(spark, customers, out_dir):
+    import glob
+
+    from conftest import GOLDEN_TXNS
+
+    orphaned = make_txns(spark, GOLDEN_TXNS + [(12, 99, "15.0", 1, "x")])
+    target = f"{out_dir}/country_summary"
+    with pytest.raises(PySparkException, match="cust_id=99"):
+        run.run_report("country_summary", customers, orphaned, target)
+    assert not glob.glob(f"{target}/part-*")
+    rows = run.run_report("country_summary", customers, orphaned, target, {"on_missing": "drop"})
+    assert rows.count() == 3 and glob.glob(f"{target}/part-*")
