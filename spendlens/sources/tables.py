@@ -51,8 +51,12 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet table and conform it to ``schema``; only used columns are scanned."""
-    return conform(spark.read.parquet(path), schema)
+    """Read a Parquet table with the declared ``schema``; only used columns are scanned.
+
+    Declaring the schema skips the footer-reading job that schema inference would run
+    on every read.
+    """
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_customers(spark: SparkSession, path: str) -> DataFrame:
