@@ -412,3 +412,25 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.quarantine_summary(t.customer_lines, CUSTOMER_LAYOUT, "customer_lines").unionByName(
         monitoring.quarantine_summary(t.txn_lines, TXN_LAYOUT, "txn_lines")
     )
+
+
+# --- reports over the merged tables -------------------------------------------------
+
+
+def customer_totals_current(spark: SparkSession, folder: str) -> DataFrame:
+    """customer_totals over the tables as they stand after merging the landed lines:
+    published transactions with replays and corrections applied, and customers with
+    restated and new customers applied."""
+    t = _tables(spark, folder)
+    customers = merge.upsert_customers(t.customers, t.customer_lines)
+    txns = merge.upsert_transactions(t.txns, t.txn_lines)
+    return reports.customer_totals(customers, txns)
+
+
+CUSTOMER_TOTALS_CURRENT_SQL = f"""
+WITH current_customers AS ({merge.UPSERT_CUSTOMERS_SQL}),
+current_txns AS ({merge.UPSERT_TRANSACTIONS_SQL})
+SELECT t.cust_id, c.name, COUNT(*) AS num_trans, CAST(SUM(t.trans_total) AS DOUBLE) AS total_sum
+FROM current_txns t LEFT JOIN current_customers c ON t.cust_id = c.cust_id
+GROUP BY t.cust_id, c.name
+"""
