@@ -17,6 +17,7 @@ import argparse
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,13 +118,21 @@ def main(argv: list[str] | None = None) -> None:
     txns = read_input(spark, args.txns, "txns", args.text, args.strict)
     params = _parse_params(args.param)
     names = sorted(REPORTS) if "all" in args.reports else args.reports
+    failed = []
     for name in names:
         accepted = REPORTS[name].compute.__code__.co_varnames
-        rows = run_report(name, customers, txns, f"{args.out.rstrip('/')}/{name}",
-                          {k: v for k, v in params.items() if k in accepted})
         print(f"== {name}")
+        try:
+            rows = run_report(name, customers, txns, f"{args.out.rstrip('/')}/{name}",
+                              {k: v for k, v in params.items() if k in accepted})
+        except PySparkException as error:
+            failed.append(name)
+            print(f"failed: {str(error).splitlines()[0]}")
+            continue
         for row in screen_lines(name, rows).collect():
             print(row.line)
+    if failed:
+        raise SystemExit(f"reports failed: {', '.join(failed)}")
 
 
 if __name__ == "__main__":
