@@ -314,16 +314,18 @@ def generate_tables(spark: SparkSession, folder: str, seed: int = 0) -> DataFram
 def run_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Run all nine reports with their default parameters into fresh output folders.
 
-    Returns one row per report: its status and the number of lines it wrote, counted
-    from the written folders. A report whose default is to fail on unknown customers
+    The transactions are reduced to per-buyer subtotals once, for all reports. Returns
+    one row per report: its status and the number of lines it wrote, counted from the
+    written folders. A report whose default is to fail on unknown customers
     reports that failure instead of stopping the others.
     """
     t = _tables(spark, folder)
     root = scratch_path(spark, "reports")
+    subtotals = run.shared_subtotals(t.txns)
     statuses = []
     for name in run.REPORTS:
         try:
-            run.run_report(name, t.customers, t.txns, f"{root}/{name}")
+            run.run_report(name, t.customers, t.txns, f"{root}/{name}", subtotals=subtotals)
             statuses.append((name, "written"))
         except PySparkException as error:
             statuses.append((name, "failed: " + str(error).splitlines()[0][:200]))

@@ -84,7 +84,11 @@ def customer_summary(customers: DataFrame, txns: DataFrame, on_missing: str = "k
 
     Unknown customers are kept with null name and salary by default.
     """
-    joined = attach(buyer_subtotals(txns), customers.select("cust_id", "name", "salary"), "cust_id", on_missing)
+    return customer_summary_from(buyer_subtotals(txns), customers, on_missing)
+
+
+def customer_summary_from(subtotals: DataFrame, customers: DataFrame, on_missing: str = "keep") -> DataFrame:
+    joined = attach(subtotals, customers.select("cust_id", "name", "salary"), "cust_id", on_missing)
     return joined.groupBy("cust_id", "name", "salary").agg(
         F.sum("num_rows").alias("num_trans"),
         F.sum("sum_total").cast("double").alias("total_sum"),
@@ -232,8 +236,8 @@ FROM spans s JOIN sizes z ON s.country_code IS NOT DISTINCT FROM z.country_code
 """
 
 
-def _matched_counts(customers: DataFrame, txns: DataFrame) -> DataFrame:
-    joined = attach(buyer_subtotals(txns), customers.select("cust_id", "name"), "cust_id", "drop")
+def _matched_counts(subtotals: DataFrame, customers: DataFrame) -> DataFrame:
+    joined = attach(subtotals, customers.select("cust_id", "name"), "cust_id", "drop")
     return joined.groupBy("cust_id", "name").agg(F.sum("num_ids").alias("num_trans"))
 
 
@@ -243,7 +247,11 @@ def least_active_customers(customers: DataFrame, txns: DataFrame) -> DataFrame:
     The minimum is an uncorrelated scalar subquery over the same counts, so all ties
     survive and the counts are computed once (the exchange is reused).
     """
-    return ties_for_minimum(_matched_counts(customers, txns), "num_trans")
+    return least_active_from(buyer_subtotals(txns), customers)
+
+
+def least_active_from(subtotals: DataFrame, customers: DataFrame) -> DataFrame:
+    return ties_for_minimum(_matched_counts(subtotals, customers), "num_trans")
 
 
 LEAST_ACTIVE_CUSTOMERS_SQL = """
@@ -257,7 +265,11 @@ SELECT cust_id, name, num_trans FROM counts WHERE num_trans = (SELECT MIN(num_tr
 
 def customer_summary_sorted(customers: DataFrame, txns: DataFrame) -> DataFrame:
     """Per matched buyer: salary, transactions with an id, spend, smallest basket; by id."""
-    joined = attach(buyer_subtotals(txns), customers.select("cust_id", "name", "salary"), "cust_id", "drop")
+    return customer_summary_sorted_from(buyer_subtotals(txns), customers)
+
+
+def customer_summary_sorted_from(subtotals: DataFrame, customers: DataFrame) -> DataFrame:
+    joined = attach(subtotals, customers.select("cust_id", "name", "salary"), "cust_id", "drop")
     summary = joined.groupBy("cust_id", "name", "salary").agg(
         F.sum("num_ids").alias("num_trans"),
         F.sum("sum_total").cast("double").alias("total_sum"),

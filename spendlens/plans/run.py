@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.plans import render, reports
-from spendlens.session import build_session
+from spendlens.session import build_session, checkpoint_dir
 from spendlens.sources.lines import CUSTOMER_LAYOUT, TXN_LAYOUT, scan_strict, scan_typed
 from spendlens.sources.sinks import read_text_lines, write_lines
 from spendlens.sources.tables import CUSTOMERS_SCHEMA, TXNS_SCHEMA, conform, read_customers, read_txns
@@ -30,6 +30,8 @@ from spendlens.sources.tables import CUSTOMERS_SCHEMA, TXNS_SCHEMA, conform, rea
 
 @dataclass(frozen=True)
 class Report:
+    """A report: rows from customers (and per-buyer subtotals), and their text layout."""
+
     compute: Callable[..., DataFrame]
     render: Callable[[DataFrame], DataFrame]
     needs_txns: bool = True
@@ -42,28 +44,46 @@ REPORTS: dict[str, Report] = {
         needs_txns=False,
     ),
     "customer_totals": Report(
-        lambda c, t, on_missing="keep": reports.customer_totals(c, t, on_missing), render.customer_totals_lines
+        lambda c, sub, on_missing="keep": reports.customer_totals_from(sub, c, on_missing),
+        render.customer_totals_lines,
     ),
     "customer_summary": Report(
-        lambda c, t, on_missing="keep": reports.customer_summary(c, t, on_missing), render.customer_summary_lines
+        lambda c, sub, on_missing="keep": reports.customer_summary_from(sub, c, on_missing),
+        render.customer_summary_lines,
     ),
     "country_summary": Report(
-        lambda c, t, on_missing="error": reports.country_summary(c, t, on_missing), render.country_summary_lines
+        lambda c, sub, on_missing="error": reports.country_summary_from(sub, c, on_missing),
+        render.country_summary_lines,
     ),
     "age_gender_stats": Report(
-        lambda c, t, on_missing="error": reports.age_gender_stats(c, t, on_missing), render.age_gender_stats_lines
+        lambda c, sub, on_missing="error": reports.age_gender_stats_from(sub, c, on_missing),
+        render.age_gender_stats_lines,
+    ),
+    "least_active_customers": Report(lambda c, sub: reports.least_active_from(sub, c), render.least_active_lines),
+    "customer_summary_sorted": Report(
+        lambda c, sub: reports.customer_summary_sorted_from(sub, c), render.customer_summary_sorted_lines
     ),
-    "least_active_customers": Report(reports.least_active_customers, render.least_active_lines),
-    "customer_summary_sorted": Report(reports.customer_summary_sorted, render.customer_summary_sorted_lines),
     "outlier_countries": Report(
         lambda c, low=2000, high=5000: reports.outlier_countries(c, int(low), int(high)),
         render.outlier_countries_lines,
         needs_txns=False,
     ),
-    "age_gender_stats_matched": Report(reports.age_gender_stats_matched, render.age_gender_stats_matched_lines),
+    "age_gender_stats_matched": Report(
+        lambda c, sub: reports.age_gender_stats_from(sub, c, "drop"), render.age_gender_stats_matched_lines
+    ),
 }
 
 
+def shared_subtotals(txns: DataFrame) -> DataFrame:
+    """Per-buyer subtotals computed once and checkpointed, for running several reports.
+
+    Every report that reads transactions starts from these subtotals, so a run of all
+    reports scans the transactions once instead of once per report.
+    """
+    checkpoint_dir(txns.sparkSession)
+    return reports.buyer_subtotals(txns).checkpoint(eager=True)
+
+
 def read_input(spark: SparkSession, path: str, kind: str, text: bool, strict: bool) -> DataFrame:
     """A typed table from Parquet, or from delimited text (strict or lenient rules)."""
     if not text:
@@ -74,12 +94,24 @@ def read_input(spark: SparkSession, path: str, kind: str, text: bool, strict: bo
 
 
 def run_report(
-    name: str, customers: DataFrame, txns: DataFrame | None, out: str, params: dict | None = None
+    name: str,
+    customers: DataFrame,
+    txns: DataFrame | None,
+    out: str,
+    params: dict | None = None,
+    subtotals: DataFrame | None = None,
 ) -> DataFrame:
-    """Compute one report, write its lines to ``out`` (replacing it) and return the rows."""
+    """Compute one report, write its lines to ``out`` (replacing it) and return the rows.
+
+    Pass ``subtotals`` (from ``shared_subtotals``) to reuse one pass over the transactions.
+    """
     report = REPORTS[name]
-    args = (customers, txns) if report.needs_txns else (customers,)
-    rows = report.compute(*args, **(params or {}))
+    if report.needs_txns:
+        if subtotals is None:
+            subtotals = reports.buyer_subtotals(txns)
+        rows = report.compute(customers, subtotals, **(params or {}))
+    else:
+        rows = report.compute(customers, **(params or {}))
     write_lines(report.render(rows), out)
     return rows
 
@@ -118,13 +150,15 @@ def main(argv: list[str] | None = None) -> None:
     txns = read_input(spark, args.txns, "txns", args.text, args.strict)
     params = _parse_params(args.param)
     names = sorted(REPORTS) if "all" in args.reports else args.reports
+    several = sum(REPORTS[name].needs_txns for name in names) > 1
+    subtotals = shared_subtotals(txns) if several else None
     failed = []
     for name in names:
         accepted = REPORTS[name].compute.__code__.co_varnames
         print(f"== {name}")
         try:
             rows = run_report(name, customers, txns, f"{args.out.rstrip('/')}/{name}",
-                              {k: v for k, v in params.items() if k in accepted})
+                              {k: v for k, v in params.items() if k in accepted}, subtotals)
         except PySparkException as error:
             failed.append(name)
             print(f"failed: {str(error).splitlines()[0]}")

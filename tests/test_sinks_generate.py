@@ -37,7 +37,8 @@ def test_run_report_writes_lines_and_replaces_output(spark, customers, txns, out
     run.run_report("customer_totals", customers, txns, target)
     written = sorted(r.value for r in spark.read.text(target).collect())
     assert len(written) == 6 and "2,Bob\t3 601.0" in written
-    preview = [r.line for r in run.screen_lines("customer_totals", run.REPORTS["customer_totals"].compute(customers, txns), 2).collect()]
+    rows = run.REPORTS["customer_totals"].compute(customers, run.shared_subtotals(txns))
+    preview = [r.line for r in run.screen_lines("customer_totals", rows, 2).collect()]
     assert preview == ["1,Ann\t2 40.0", "2,Bob\t3 601.0"]
 
 
