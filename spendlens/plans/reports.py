@@ -129,7 +129,12 @@ def merge_spans(partials: DataFrame) -> DataFrame:
 
 def finish_country_summary(spans: DataFrame, customers: DataFrame) -> DataFrame:
     """Attach every country's customer count to its spans; amounts as double."""
-    return null_safe_join(spans, country_counts(customers), ["country_code"]).select(
+    return with_country_sizes(spans, country_counts(customers))
+
+
+def with_country_sizes(spans: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Spans joined to precomputed per-country customer counts; amounts as double."""
+    return null_safe_join(spans, sizes, ["country_code"]).select(
         "country_code",
         "num_customers",
         F.col("min_total").cast("double").alias("min_total"),
