@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Rows per generated partition when no partition count is given: tasks stay short and
+# each writes a bounded file, whatever the table size.
+ROWS_PER_PARTITION = 2_000_000
+
 from spendlens.sources.sinks import write_delimited
 
 # Domains of the generated tables.
@@ -25,6 +29,12 @@ ITEMS_RANGE = (1, 10)
 DESC_LENGTH = (20, 50)
 
 
+def _ids(spark: SparkSession, n: int, partitions: int | None) -> DataFrame:
+    if partitions is None:
+        partitions = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_PARTITION))
+    return spark.range(1, n + 1, numPartitions=partitions)
+
+
 def _hash(seed: int, tag: str, *cols: Column) -> Column:
     return F.xxhash64(F.lit(seed), F.lit(tag), *cols)
 
@@ -60,7 +70,7 @@ def random_string(seed: int, tag: str, row: Column, min_len: int, max_len: int,
 
 def generate_customers(spark: SparkSession, n: int, seed: int = 0, partitions: int | None = None) -> DataFrame:
     """``n`` customers with ids 1..n."""
-    ids = spark.range(1, n + 1, numPartitions=partitions)
+    ids = _ids(spark, n, partitions)
     row = F.col("id")
     return ids.select(
         row.alias("cust_id"),
@@ -76,7 +86,7 @@ def generate_transactions(
     spark: SparkSession, n: int, n_customers: int, seed: int = 0, partitions: int | None = None
 ) -> DataFrame:
     """``n`` transactions with ids 1..n, each naming a customer in 1..n_customers."""
-    ids = spark.range(1, n + 1, numPartitions=partitions)
+    ids = _ids(spark, n, partitions)
     row = F.col("id")
     return ids.select(
         row.alias("trans_id"),
