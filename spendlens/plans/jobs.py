@@ -32,58 +32,70 @@ def _tables(spark: SparkSession, folder: str) -> Tables:
 
 
 def customers_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Name and age of every customer aged 20 to 50, both ends included."""
     return reports.customers_by_age(_tables(spark, folder).customers)
 
 
 def customer_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per buyer: transaction count and exact spend; unknown buyers kept under a null name."""
     t = _tables(spark, folder)
     return reports.customer_totals(t.customers, t.txns)
 
 
 def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per buyer: salary, count, exact spend and smallest basket; unknown buyers kept."""
     t = _tables(spark, folder)
     return reports.customer_summary(t.customers, t.txns)
 
 
 def country_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country: all its customers, smallest and largest amount; fails on an unknown buyer."""
     t = _tables(spark, folder)
     return reports.country_summary(t.customers, t.txns)
 
 
 def age_gender_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per age decade and gender: min, max and mean amount; fails on an unknown buyer."""
     t = _tables(spark, folder)
     return reports.age_gender_stats(t.customers, t.txns)
 
 
 def least_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every matched buyer tied for the fewest transactions with an id."""
     t = _tables(spark, folder)
     return reports.least_active_customers(t.customers, t.txns)
 
 
 def customer_summary_sorted(spark: SparkSession, folder: str) -> DataFrame:
+    """Per matched buyer: salary, count, spend, smallest basket, in customer id order."""
     t = _tables(spark, folder)
     return reports.customer_summary_sorted(t.customers, t.txns)
 
 
 def outlier_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """Country codes with more than 5,000 or fewer than 2,000 customer rows."""
     return reports.outlier_countries(_tables(spark, folder).customers)
 
 
 def age_gender_stats_matched(spark: SparkSession, folder: str) -> DataFrame:
+    """Per age decade and gender: min, max and mean amount of matched transactions."""
     t = _tables(spark, folder)
     return reports.age_gender_stats_matched(t.customers, t.txns)
 
 
 def first_n_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customer_totals rows with the lowest ids, ranked."""
     t = _tables(spark, folder)
     return reports.first_n_customer_totals(t.customers, t.txns)
 
 
 def last_n_outlier_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The last ten outlier countries in ascending code order."""
     return reports.last_n_outlier_countries(_tables(spark, folder).customers)
 
 
 def customer_counts_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer rows per country code, null being one code."""
     return reports.country_counts(_tables(spark, folder).customers)
 
 
@@ -91,36 +103,44 @@ def customer_counts_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customers_by_age_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """customers_by_age as name<TAB>age lines."""
     return render.customers_by_age_lines(customers_by_age(spark, folder))
 
 
 def customer_totals_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """customer_totals as id,name<TAB>count sum lines."""
     return render.customer_totals_lines(customer_totals(spark, folder))
 
 
 def customer_summary_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """customer_summary as id,name,salary<TAB>count,sum,min lines, six decimals."""
     return render.customer_summary_lines(customer_summary(spark, folder))
 
 
 def country_summary_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """country_summary (unknown buyers dropped) as country,count<TAB>min,max lines."""
     t = _tables(spark, folder)
     return render.country_summary_lines(reports.country_summary(t.customers, t.txns, on_missing="drop"))
 
 
 def age_gender_stats_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """age_gender_stats (unknown buyers dropped) as label,gender<TAB>min,max,avg lines."""
     t = _tables(spark, folder)
     return render.age_gender_stats_lines(reports.age_gender_stats(t.customers, t.txns, on_missing="drop"))
 
 
 def least_active_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """least_active_customers as (id,name)<TAB>count lines."""
     return render.least_active_lines(least_active_customers(spark, folder))
 
 
 def customer_summary_sorted_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """customer_summary_sorted as tab-separated lines in id order."""
     return render.customer_summary_sorted_lines(customer_summary_sorted(spark, folder))
 
 
 def age_gender_stats_matched_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """age_gender_stats_matched as (label,gender)<TAB>min<TAB>max<TAB>avg lines."""
     return render.age_gender_stats_matched_lines(age_gender_stats_matched(spark, folder))
 
 
@@ -136,23 +156,28 @@ def _join(spark: SparkSession, folder: str, on_missing: str) -> DataFrame:
 
 
 def join_broadcast_inner(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions with their customers' attributes; unknown buyers dropped."""
     return _join(spark, folder, "drop")
 
 
 def join_lookup_left(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions with their customers' attributes; unknown buyers kept with nulls."""
     return _join(spark, folder, "keep")
 
 
 def join_lookup_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions with their customers' attributes; fails on any unknown buyer."""
     return _join(spark, folder, "error")
 
 
 def customers_with_country_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer row with the number of customer rows in its country."""
     customers = _tables(spark, folder).customers
     return attach_group_size(customers, customers, "country_code").select(*CUSTOMER_COLUMNS, "num_customers")
 
 
 def customers_with_age_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer row with its age-decade label."""
     customers = _tables(spark, folder).customers
     return customers.select(*CUSTOMER_COLUMNS, age_range(F.col("age")).alias("age_range"))
 
@@ -161,33 +186,40 @@ def customers_with_age_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The transactions table without exactly repeated rows."""
     return quality.dedupe_rows(_tables(spark, folder).txns)
 
 
 def duplicate_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids on several rows, with row and distinct-version counts."""
     return quality.repeated_ids(_tables(spark, folder).customers, "cust_id")
 
 
 def duplicate_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction ids on several rows, with row and distinct-version counts."""
     return quality.repeated_ids(_tables(spark, folder).txns, "trans_id")
 
 
 def orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions naming no known customer, with the reason."""
     t = _tables(spark, folder)
     return quality.orphans(t.txns, t.customers, "cust_id")
 
 
 def column_null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and null counts of every column of both published tables."""
     t = _tables(spark, folder)
     return quality.null_counts(t.customers, "customers").unionByName(quality.null_counts(t.txns, "txns"))
 
 
 def approx_buyers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buying customers per country."""
     t = _tables(spark, folder)
     return approx.approx_buyers_by_country(t.customers, t.txns)
 
 
 def approx_buyers_by_age_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buying customers per age decade and gender."""
     t = _tables(spark, folder)
     return approx.approx_buyers_by_age_gender(t.customers, t.txns)
 
@@ -196,38 +228,47 @@ def approx_buyers_by_age_gender(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_strict_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed customer lines parsed strictly; fails naming a bad line."""
     return lines.scan_strict(_tables(spark, folder).customer_lines, CUSTOMER_LAYOUT)
 
 
 def scan_strict_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed transaction lines parsed strictly; fails naming a bad line."""
     return lines.scan_strict(_tables(spark, folder).txn_lines, TXN_LAYOUT)
 
 
 def scan_typed_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed customer lines with unparsable fields as null."""
     return lines.scan_typed(_tables(spark, folder).customer_lines, CUSTOMER_LAYOUT)
 
 
 def scan_typed_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed transaction lines with unparsable fields as null."""
     return lines.scan_typed(_tables(spark, folder).txn_lines, TXN_LAYOUT)
 
 
 def scan_untyped_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed customer lines as six text fields, unconverted."""
     return lines.scan_untyped(_tables(spark, folder).customer_lines, CUSTOMER_LAYOUT)
 
 
 def scan_untyped_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed transaction lines as five text fields, unconverted."""
     return lines.scan_untyped(_tables(spark, folder).txn_lines, TXN_LAYOUT)
 
 
 def quarantine_bad_customer_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed customer lines the strict rules reject, with the reason."""
     return lines.quarantine(_tables(spark, folder).customer_lines, CUSTOMER_LAYOUT)
 
 
 def quarantine_bad_transaction_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed transaction lines the strict rules reject, with the reason."""
     return lines.quarantine(_tables(spark, folder).txn_lines, TXN_LAYOUT)
 
 
 def split_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed transaction lines split into their comma-separated fields."""
     return lines.split_fields(_tables(spark, folder).txn_lines)
 
 
@@ -245,6 +286,7 @@ GROUP BY country_code HAVING COUNT(id) > 5000 OR COUNT(id) < 2000
 
 
 def sort_lines_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed customer lines numbered in numeric-line-sort order."""
     return ordering.sort_lines_numeric(_tables(spark, folder).customer_lines)
 
 
@@ -261,28 +303,34 @@ def _publish_ingest(spark: SparkSession, source: DataFrame, layout, name: str) -
 
 
 def ingest_customer_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid landed customer lines published once per source line; returns the table."""
     return _publish_ingest(spark, _tables(spark, folder).customer_lines, CUSTOMER_LAYOUT, "customers-ingest")
 
 
 def ingest_transaction_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid landed transaction lines published once per source line; returns the table."""
     return _publish_ingest(spark, _tables(spark, folder).txn_lines, TXN_LAYOUT, "transactions-ingest")
 
 
 def dedupe_customers_last_wins(spark: SparkSession, folder: str) -> DataFrame:
+    """The last valid landed line of every customer id."""
     return merge.dedupe_customers_last_wins(_tables(spark, folder).customer_lines)
 
 
 def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with landed restatements and new customers merged in; returns the table."""
     t = _tables(spark, folder)
     return _publish_and_read(merge.upsert_customers(t.customers, t.customer_lines), "customers-upsert")
 
 
 def upsert_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions with landed replays and corrections merged in; returns the table."""
     t = _tables(spark, folder)
     return _publish_and_read(merge.upsert_transactions(t.txns, t.txn_lines), "transactions-upsert")
 
 
 def merge_partial_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-customer count and spend of published plus landed transactions."""
     t = _tables(spark, folder)
     landed = ingest.ingest_lines(t.txn_lines, TXN_LAYOUT)
     return merge.merge_partial_totals(merge.spend_subtotals(t.txns), merge.spend_subtotals(landed))
@@ -386,14 +434,17 @@ def _stream_report(spark: SparkSession, folder: str, report: str) -> DataFrame:
 
 
 def stream_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """customer_totals kept current by a stream of landed transaction lines."""
     return _stream_report(spark, folder, "customer_totals")
 
 
 def stream_country_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Country spans kept current by a stream of landed transaction lines."""
     return _stream_report(spark, folder, "country_spans")
 
 
 def stream_age_gender_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Age/gender statistics kept current by a stream of landed transaction lines."""
     return _stream_report(spark, folder, "age_gender_stats")
 
 
