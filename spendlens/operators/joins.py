@@ -193,7 +193,9 @@ def attach_rows(
     hot_dim = broadcast_if_small(dim.join(hot, key, "left_semi"), max(max_broadcast_rows, 1))
     parts = [
         attach(keyed.join(hot, key, "left_semi"), hot_dim, key, on_missing, what, name_in_error),
-        attach(keyed.join(hot, key, "left_anti"), dim.join(hot, key, "left_anti"), key, on_missing, what, name_in_error),
+        attach(
+            keyed.join(hot, key, "left_anti"), dim.join(hot, key, "left_anti"), key, on_missing, what, name_in_error
+        ),
         _null_key_rows(fact, dim, key, on_missing, what, name_in_error),
     ]
     result = parts[0]

@@ -398,7 +398,11 @@ def stream_ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed transaction lines into a typed table; return the table."""
     root = scratch_path(spark, "stream-ingest-transactions")
     query = stream_ingest.start_ingest(
-        _landed_stream(spark, folder, "txn_lines"), TXN_LAYOUT, f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint"
+        _landed_stream(spark, folder, "txn_lines"),
+        TXN_LAYOUT,
+        f"{root}/table",
+        f"{root}/quarantine",
+        f"{root}/checkpoint",
     )
     stream_reports.run_until_caught_up(query)
     table = spark.read.schema(stream_ingest.ingest_table_schema(TXN_LAYOUT)).parquet(f"{root}/table")
