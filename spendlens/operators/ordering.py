@@ -24,19 +24,38 @@ from pyspark.sql import functions as F
 from spendlens.session import checkpoint_dir
 
 _LOW_BITS = (1 << 33) - 1
+# Rows per range partition when no partition count is given, so a sorted partition fits
+# in a task's memory however large the input.
+ROWS_PER_PARTITION = 5_000_000
 
 
-def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+def _range_partitions(df: DataFrame) -> int | None:
+    """A partition count when the configured one would make partitions too large, else None
+    (then the configured count applies and adaptive execution may coalesce it)."""
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    configured = int(setting) if setting.isdigit() else 200
+    needed = -(-df.count() // ROWS_PER_PARTITION)
+    return needed if needed > configured else None
+
+
+def with_positions(
+    df: DataFrame, order: Sequence[Column], name: str = "position", partitions: int | None = None
+) -> DataFrame:
     """``df`` plus a bigint column ``name`` numbering rows 1..N in ascending ``order``.
 
-    Rows equal in ``order`` get consecutive positions in an unspecified order.
+    Rows equal in ``order`` get consecutive positions in an unspecified order. Without
+    ``partitions``, the input is counted and, if needed, split into more range partitions
+    than configured so that none holds more than ``ROWS_PER_PARTITION`` rows.
     """
     checkpoint_dir(df.sparkSession)
+    partitions = partitions or _range_partitions(df)
+    partition_count = [partitions] if partitions else []
     keys = [F.col(f"_k{i}") for i in range(len(order))]
     keyed = df.select(
         *df.columns, *[c.alias(f"_k{i}") for i, c in enumerate(order)], F.monotonically_increasing_id().alias("_tie")
     )
-    ranged = keyed.repartitionByRange(*keys, F.col("_tie")).sortWithinPartitions(*keys, F.col("_tie"))
+    ranged = keyed.repartitionByRange(*partition_count, *keys, F.col("_tie"))
+    ranged = ranged.sortWithinPartitions(*keys, F.col("_tie"))
     stamped = ranged.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_rid"), 33)
     counts = stamped.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
