@@ -346,8 +346,10 @@ def sink_csv_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generate_tables(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
-    """Generate tables as large as the folder's, publish them as headerless text, load
-    the text strictly into Parquet tables, and profile what was loaded."""
+    """Generate tables as large as the folder's, publish, reload and profile them.
+
+    The generated tables are written as headerless text, loaded strictly into Parquet
+    tables, and profiled."""
     t = _tables(spark, folder)
     n_customers, n_txns = t.customers.count(), t.txns.count()
     root = scratch_path(spark, "generated")
@@ -475,9 +477,10 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_totals_current(spark: SparkSession, folder: str) -> DataFrame:
-    """customer_totals over the tables as they stand after merging the landed lines:
-    published transactions with replays and corrections applied, and customers with
-    restated and new customers applied."""
+    """customer_totals over the tables as they stand after merging the landed lines.
+
+    Published transactions get their replays and corrections, and customers their
+    restatements and new customers, before the totals are taken."""
     t = _tables(spark, folder)
     customers = merge.upsert_customers(t.customers, t.customer_lines)
     txns = merge.upsert_transactions(t.txns, t.txn_lines)
