@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 
@@ -32,7 +32,12 @@ def parse(raw: str | None, kind: str):
             return None
         if kind == "double":
             return float(text)
-        value = Decimal(text).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        with localcontext() as exact:
+            exact.prec = 400
+            value = Decimal(text)
+            if abs(value) >= Decimal(10) ** 17:
+                return None
+            value = value.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         return value if abs(value) < Decimal(10) ** 16 else None
     return raw
 
