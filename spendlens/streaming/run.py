@@ -39,6 +39,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if args.job == "report" and not args.report:
+        parser.error("name the report to keep current")
+    if args.job in ("upsert", "report") and not args.customers:
+        parser.error("--customers is required for this job")
+    if args.job != "report" and not args.quarantine:
+        parser.error("--quarantine is required for this job")
 
     spark = build_session("spendlens-stream", master=args.master)
     lines = ingest.read_lines_stream(spark, args.lines, args.pattern, args.max_files)
