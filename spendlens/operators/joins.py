@@ -35,8 +35,8 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether counting shows ``df`` has at most ``max_rows`` rows (stops counting past it)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether counting shows ``df`` has at most ``max_rows`` rows (each task sends one number)."""
+    return df.count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
