@@ -37,7 +37,7 @@ ORDERED_SHINGLES = 200_000
 # A shingle is reported as shared once it occurs in so many texts of one batch.
 SHARED_IN_BATCH = 3
 
-_PAIR_SCHEMA = "token long, a long, b long, size_a int, size_b int"
+_PAIR_COLUMNS = ["token", "a", "b", "size_a", "size_b", "reach_b"]
 
 
 def _shared_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -105,22 +105,25 @@ def _needed(total: np.ndarray) -> np.ndarray:
 
 
 def _short_pairs(lists: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-    """(0, a, b, size a, size b) of the pairs in short lists that size and position allow."""
+    """Rows like those of ``_star``, with token 0, for the pairs in short lists that may link."""
     found = []
     for length in np.unique(lengths[lengths > 1]):
         rows = starts[lengths == length][:, None] + np.arange(length)
         left, right = np.triu_indices(length, 1)
         a, b = lists[:, rows[:, left].ravel()], lists[:, rows[:, right].ravel()]
         possible = np.minimum(a[2] - a[3], b[2] - b[3]) >= _needed(a[2] + b[2])
-        a, b = a[:, possible], b[:, possible]
-        found.append(np.stack([np.zeros(a.shape[1], np.int64), a[1], b[1], a[2], b[2]]))
+        swap = a[1] > b[1]
+        a, b = np.where(swap, b, a)[:, possible], np.where(swap, a, b)[:, possible]
+        found.append(np.stack([np.zeros_like(a[1]), a[1], b[1], a[2], b[2], b[2]]))
     return found
 
 
 def _pair_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of each index list; rows come sorted by token and set.
+    """Pairs of each index list; rows come sorted by token, position and set.
 
-    A long list gives one row for each member, with its token and the hub as ``a``. A set's
+    A long list gives one row for each member, with its token and the hub as ``a``. The hub is
+    the set with the earliest position: the fewer shingles of its own a text has, the closer it
+    is to the common origin of edited copies. A set's
     own size is passed on as a row with itself, from its first position. At most one short
     list is kept between batches.
     """
@@ -129,7 +132,7 @@ def _pair_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         rows = np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])
         sizes = rows[:, rows[3] == 0]
-        out = [np.stack([np.zeros_like(sizes[1]), sizes[1], sizes[1], sizes[2], sizes[2]])]
+        out = [np.stack([np.zeros_like(sizes[1]), *sizes[[1, 1, 2, 2, 2]]])]
         if long_token is not None:
             more = int(np.searchsorted(rows[0] != long_token, True)) if rows[0, -1] != long_token else rows.shape[1]
             out.append(_star(rows[:, :more], hub))
@@ -157,18 +160,17 @@ def _pair_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _star(members: np.ndarray, hub: np.ndarray) -> np.ndarray:
-    n = members.shape[1]
-    return np.stack([members[0], np.full(n, hub[1]), members[1], np.full(n, hub[2]), members[2]])
+    """Rows token, hub, member, their sizes and how much of the member lies from the token on."""
+    hubs = np.repeat(hub[:, None], members.shape[1], axis=1)
+    return np.stack([members[0], hubs[1], members[1], hubs[2], members[2], members[2] - members[3]])
 
 
 def _pair_batch(parts: list[np.ndarray]) -> pa.RecordBatch:
-    rows = np.concatenate([np.zeros((5, 0), np.int64), *parts], axis=1)
+    rows = np.concatenate([np.zeros((len(_PAIR_COLUMNS), 0), np.int64), *parts], axis=1)
     if rows.shape[1]:  # texts that are alike meet in many lists
         rows = rows[:, np.lexsort(rows)]
         rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))]
-    return pa.record_batch(
-        [*rows[:3], rows[3].astype(np.int32), rows[4].astype(np.int32)], names=["token", "a", "b", "size_a", "size_b"]
-    )
+    return pa.record_batch(list(rows), names=_PAIR_COLUMNS)
 
 
 def _count_overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,22 +203,24 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _unsettled_pairs(members: DataFrame) -> DataFrame:
     """Pairs of a long list's members in different components that may still link.
 
-    ``members``: token, node, size, overlap with the list's hub, component. Two members share
-    at most the smaller overlap with the hub plus the smaller rest outside it. That bound is
-    taken for whole components first, and for their members only where it leaves a doubt.
+    ``members``: token, node, component, size, shared and rest (how many shingles the list's hub
+    has and lacks; the whole size where that isn't known), reach (how many lie from the token
+    on). Two members share at most the smaller ``shared`` plus the smaller ``rest``. In the list
+    of the first token that both have they share at most the smaller ``reach``. Those bounds
+    are taken for whole components first, and for members only where they leave a doubt.
     """
-    rest = F.col("size") - F.col("overlap")
     parts = members.groupBy("token", "component").agg(
         F.min("size").alias("low"),
         F.max("size").alias("high"),
-        F.max("overlap").alias("shared"),
-        F.max(rest).alias("rest"),
+        F.max("shared").alias("shared"),
+        F.max("rest").alias("rest"),
+        F.max("reach").alias("reach"),
     )
     mixed = parts.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("token")
     parts = parts.join(mixed, "token", "left_semi")
 
-    def may_link(shared_a, shared_b, rest_a, rest_b, low_a, low_b):
-        bound = F.least(shared_a, shared_b) + F.least(rest_a, rest_b)
+    def may_link(shared_a, shared_b, rest_a, rest_b, reach_a, reach_b, low_a, low_b):
+        bound = F.least(F.least(shared_a, shared_b) + F.least(rest_a, rest_b), reach_a, reach_b)
         return bound * (100 + THRESHOLD) >= (low_a + low_b) * THRESHOLD
 
     p, q = parts.alias("p"), parts.alias("q")
@@ -226,16 +230,14 @@ def _unsettled_pairs(members: DataFrame) -> DataFrame:
         & (F.col("p.component") < F.col("q.component"))
         & (F.col("p.high") * 100 >= F.col("q.low") * THRESHOLD)
         & (F.col("q.high") * 100 >= F.col("p.low") * THRESHOLD)
-        & may_link(*[F.col(f"{s}.{c}") for c in ("shared", "rest", "low") for s in "pq"]),
+        & may_link(*[F.col(f"{s}.{c}") for c in ("shared", "rest", "reach", "low") for s in "pq"]),
     ).select("p.token", F.col("p.component").alias("component"), F.col("q.component").alias("other"))
-    x, y = members.alias("x"), members.alias("y")
+    bounds = ("shared", "rest", "reach", "size")
     one = close.join(members, ["token", "component"]).select(
-        "token", F.col("other").alias("component"), *[F.col(c).alias(f"{c}_a") for c in ("node", "size", "overlap")]
+        "token", F.col("other").alias("component"), *[F.col(c).alias(f"{c}_a") for c in ("node", *bounds)]
     )
     pairs = one.join(members, ["token", "component"]).where(
-        may_link(
-            F.col("overlap_a"), F.col("overlap"), F.col("size_a") - F.col("overlap_a"), rest, F.col("size_a"), F.col("size")
-        )
+        may_link(*[F.col(c) for bound in bounds for c in (f"{bound}_a", bound)])
         & (F.least("size_a", "size") * 100 >= F.greatest("size_a", "size") * THRESHOLD)
     )
     return pairs.select(
@@ -258,28 +260,31 @@ def link_similar(docs: DataFrame) -> DataFrame:
     found = (
         _postings(docs, _shared_shingles(docs))
         .repartition("token")
-        .sortWithinPartitions("token", "node")
-        .mapInArrow(_pair_members, _PAIR_SCHEMA)
+        .sortWithinPartitions("token", "position", "node")
+        .mapInArrow(_pair_members, ", ".join(f"{name} long" for name in _PAIR_COLUMNS))
         .checkpoint()
     )
     sizes = found.where("token = 0 and a = b").groupBy(F.col("a").alias("node")).agg(F.max("size_a").alias("size"))
     enough = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * THRESHOLD
-    pairs = found.where(F.col("a") != F.col("b")).select("a", "b", "size_a", "size_b")
+    pairs = found.where(enough & (F.col("a") != F.col("b"))).select("a", "b", "size_a", "size_b")
     texts = docs.groupBy("node").agg(F.first("text").alias("text"))
-    first = _verify(pairs.where(enough).distinct(), texts).checkpoint()
+    first = _verify(pairs.distinct(), texts).checkpoint()
     components = connected_components(first.where("linked").select("a", "b"))
 
+    overlap = F.when(F.col("a") == F.col("node"), F.col("size")).otherwise(F.col("overlap"))
     members = (
         found.where("token != 0")
-        .select("token", "a", F.col("b").alias("node"), F.col("size_b").alias("size"))
+        .select("token", "a", F.col("b").alias("node"), F.col("size_b").alias("size"), F.col("reach_b").alias("reach"))
         .join(first.select("a", F.col("b").alias("node"), "overlap"), ["a", "node"], "left")
         .join(components, "node", "left")
         .select(
             "token",
             "node",
-            "size",
-            F.when(F.col("a") == F.col("node"), F.col("size")).otherwise(F.coalesce("overlap", "size")).alias("overlap"),
             F.coalesce("component", "node").alias("component"),
+            "size",
+            F.coalesce(overlap, "size").alias("shared"),
+            F.coalesce(F.col("size") - overlap, "size").alias("rest"),
+            "reach",
         )
         .checkpoint()
     )
