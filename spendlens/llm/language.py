@@ -27,8 +27,9 @@ GRAM_ROWS = 1 << 18
 MAX_TRAINING_DOCS = 20_000
 UNDETERMINED = "und"
 
-_BLOCK_CHARACTERS = 1 << 21
-_ROUNDS = 8
+_BLOCK_CHARACTERS = 1 << 19
+_BATCH_ROWS = 1000
+_ROUNDS = 5
 _SMOOTHING = 0.1
 
 
@@ -108,7 +109,7 @@ def _fit_mixture(
     shares = np.where(active, np.maximum(shares, 1e-3), 0)
     shares /= shares.sum(axis=1, keepdims=True)
     for _ in range(_ROUNDS):
-        joint = likelihood * np.repeat(shares, words, axis=0)
+        joint = likelihood * np.repeat(shares.astype(np.float32), words, axis=0)
         total = joint.sum(axis=1, keepdims=True) + 1e-30
         shares = np.add.reduceat(joint / total, bounds[:-1]) / words[:, None]
     return shares, np.add.reduceat(np.log(total[:, 0]), bounds[:-1])
@@ -127,7 +128,9 @@ def infer_shares(model: LanguageModel, texts: list[str | None]) -> np.ndarray:
         rows, begins = np.unique(owner, return_index=True)
         bounds = np.append(begins, len(owner))
         active = np.ones((len(rows), len(model.languages)), bool)
-        shares, fit = _fit_mixture(likelihood, bounds, active, active.astype(np.float32))
+        each = likelihood / likelihood.sum(axis=1, keepdims=True)
+        begin = np.add.reduceat(each, begins) / np.diff(bounds)[:, None]
+        shares, fit = _fit_mixture(likelihood, bounds, active, begin)
         open_rows = np.arange(len(rows))
         for _ in range(len(model.languages) - 1):
             # try each text without its smallest language; texts that need it are done
@@ -160,7 +163,8 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     def infer(texts: pa.Array) -> pa.Array:
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
-        shares = infer_shares(model, texts.to_pylist())
+        parts = [texts.slice(i, _BATCH_ROWS).to_pylist() for i in range(0, len(texts), _BATCH_ROWS)]
+        shares = np.concatenate([infer_shares(model, part) for part in [*parts, []]])
         shares = np.append(shares, shares.sum(axis=1, keepdims=True) == 0, axis=1)
         best = shares.argmax(axis=1)
         has = shares[:, :-1] > 0

@@ -13,7 +13,7 @@ import pyarrow as pa
 
 WIDTH = 5
 # Text is worked on in blocks of about this many bytes, so that memory stays bounded.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _random = np.random.default_rng(20_011)
 _BYTE_CODES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -34,6 +34,13 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 4000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(index of the first text, bytes, offsets) of consecutive texts; a null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.components import connected_components
-from spendlens.llm.shingles import shingle_sets
+from spendlens.llm.shingles import shingle_sets, slices
 from spendlens.session import checkpoint_dir, table_path
 
 # Links need this much of the union in common, in hundredths.
@@ -44,7 +44,7 @@ def _shared_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most widely shared shingles, sorted, and in how many texts they were seen."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = list(shingle_sets(batch.column(0)))
             shingles, texts_with = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
             shared = texts_with >= SHARED_IN_BATCH
@@ -72,7 +72,7 @@ def _postings(texts: DataFrame, shared: tuple[np.ndarray, np.ndarray]) -> DataFr
         known, frequency = broadcast.value
         known, frequency = np.append(known, np.uint64(2**64 - 1)), np.append(frequency, 0)
         seen: set[int] = set()
-        for batch in batches:
+        for batch in slices(batches):
             nodes = batch.column(0).to_numpy()
             parts = []
             for node, shingles in zip(nodes.tolist(), shingle_sets(batch.column(1)), strict=True):
