@@ -378,7 +378,7 @@ def run_reports(spark: SparkSession, folder: str) -> DataFrame:
             run.run_report(name, t.customers, t.txns, f"{root}/{name}", subtotals=subtotals)
             statuses.append((name, "written"))
         except PySparkException as error:
-            statuses.append((name, "failed: " + str(error).splitlines()[0][:200]))
+            statuses.append((name, "failed: " + str(error)))
     summary = spark.createDataFrame(statuses, "report string, status string")
     written = spark.read.text(f"{root}/*").select(
         F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1).alias("report")

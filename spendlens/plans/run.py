@@ -112,7 +112,9 @@ def run_report(
         rows = report.compute(customers, subtotals, **(params or {}))
     else:
         rows = report.compute(customers, **(params or {}))
-    write_lines(report.render(rows), out)
+    # computed in full before the earlier output is replaced, so a failing report leaves it alone
+    checkpoint_dir(rows.sparkSession)
+    write_lines(report.render(rows).checkpoint(), out)
     return rows
 
 

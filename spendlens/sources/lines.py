@@ -181,19 +181,19 @@ def valid_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 def scan_strict(lines: DataFrame, layout: Layout) -> DataFrame:
     """Every line parsed by the strict rules; any invalid line fails the job.
 
-    The error names the file and line number. The check is a filter over every input
+    The error names the file and, where it is known, the line number, and shows the line. The check is a filter over every input
     row and also wraps each output column, so no later projection or filter can skip it.
     """
     classified = classify_lines(lines, layout)
     bad = F.col("problem").isNotNull()
     message = F.concat(
         F.lit(f"malformed {layout.what} line "),
-        F.col("file_name"),
-        F.lit(":"),
-        F.col("line_no").cast("string"),
+        F.coalesce(F.col("file_name"), F.lit("in an unnamed file")),
+        F.coalesce(F.concat(F.lit(":"), F.col("line_no").cast("string")), F.lit("")),
         F.lit(" ("),
         F.coalesce(F.col("problem"), F.lit("")),
-        F.lit(")"),
+        F.lit("): "),
+        F.coalesce("line", F.lit("null")),
     )
     checked = classified.where(fail_when(bad, message))
     return checked.select(
