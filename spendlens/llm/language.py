@@ -85,7 +85,8 @@ def train_languages(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> Langu
                 for _, _, runs, _, _ in _words(texts):
                     seen += np.bincount(runs, minlength=GRAM_ROWS)
                 rows = np.flatnonzero(seen)
-                yield pa.record_batch([[language] * len(rows), rows, seen[rows]], names=["lang", "run", "seen"])
+                names = pa.array([language] * len(rows), pa.string())
+                yield pa.record_batch([names, rows, seen[rows]], names=["lang", "run", "seen"])
 
     counts = (
         picked.mapInArrow(count, "lang string, run long, seen long")
@@ -180,7 +181,8 @@ def language_of(text: Column, model: LanguageModel) -> Column:
             names=["lang_pred", "score", "languages"],
         )
 
-    return infer(text)
+    # else a filter on the result is pushed below it, and every text is worked on twice
+    return infer.asNondeterministic()(text)
 
 
 def is_held_out(doc_id: Column) -> Column:

@@ -72,6 +72,8 @@ LABELLED_BLOCKS = [
     # pages without <article>: link lists, labels and legal lines
     (0, 0, 3, 1.0, 4, 1.0, 2, 1.0, 0),
     (0, 0, 12, 0.9, 3, 1.0, 3, 1.0, 0),
+    (0, 0, 2, 1.0, 2, 1.0, 70, 0.0, 0),
+    (0, 0, 7, 1.0, 60, 0.0, 48, 0.0, 0),
     (0, 0, 2, 0.0, 3, 1.0, 3, 1.0, 0),
     (0, 0, 5, 0.0, 2, 1.0, 2, 0.0, 0),
     (0, 0, 8, 0.4, 40, 0.0, 0, 0.0, 0),

@@ -155,7 +155,7 @@ def train_chain(labelled: DataFrame, categories: Sequence[str], max_docs: int =
     coded = lists.flatten().dictionary_encode()
     row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
     words = _Words(coded.indices.to_numpy(), row, np.array(coded.dictionary.to_pylist(), dtype=object))
-    fold = np.arange(len(lists)) % FOLDS
+    fold = np.random.default_rng(7).permutation(len(lists)) % FOLDS  # rows may come ordered by label
     earlier = np.zeros((len(lists), 0))
     models = []
     for category in categories:
