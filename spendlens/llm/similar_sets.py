@@ -231,9 +231,16 @@ def _unsettled_pairs(members: DataFrame) -> DataFrame:
         & (F.col("p.high") * 100 >= F.col("q.low") * THRESHOLD)
         & (F.col("q.high") * 100 >= F.col("p.low") * THRESHOLD)
         & may_link(*[F.col(f"{s}.{c}") for c in ("shared", "rest", "reach", "low") for s in "pq"]),
-    ).select("p.token", F.col("p.component").alias("component"), F.col("q.component").alias("other"))
+    ).select(
+        "p.token",
+        F.col("p.component").alias("component"),
+        F.col("q.component").alias("other"),
+        *[F.col(f"q.{c}").alias(f"other_{c}") for c in ("shared", "rest", "reach", "low")],
+    )
     bounds = ("shared", "rest", "reach", "size")
-    one = close.join(members, ["token", "component"]).select(
+    to_other = [("shared", "other_shared"), ("rest", "other_rest"), ("reach", "other_reach"), ("size", "other_low")]
+    one = close.join(members, ["token", "component"]).where(may_link(*[F.col(c) for pair in to_other for c in pair]))
+    one = one.select(
         "token", F.col("other").alias("component"), *[F.col(c).alias(f"{c}_a") for c in ("node", *bounds)]
     )
     pairs = one.join(members, ["token", "component"]).where(
