@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.components import connected_components
 from spendlens.llm.shingles import shingle_sets, slices
+from spendlens.operators.joins import is_small
 from spendlens.session import checkpoint_dir, table_path
 
 # Links need this much of the union in common, in hundredths.
@@ -190,8 +191,20 @@ def _count_overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch([a, b, pa.array(overlap)], names=["a", "b", "overlap"])
 
 
-def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _paired_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """(node, text) of ``docs``, each text once, for all nodes in ``pairs``.
+
+    As long as those nodes are few enough to broadcast, no other text is shuffled.
+    """
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().checkpoint()
+    if is_small(nodes):
+        docs = docs.join(F.broadcast(nodes), "node", "left_semi")
+    return docs.groupBy("node").agg(F.first("text").alias("text"))
+
+
+def _verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """``pairs`` (a, b, size_a, size_b) with their overlap and whether they link."""
+    texts = _paired_texts(pairs, docs)
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     both = pairs.select("a", "b").join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
@@ -274,8 +287,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     sizes = found.where("token = 0 and a = b").groupBy(F.col("a").alias("node")).agg(F.max("size_a").alias("size"))
     enough = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * THRESHOLD
     pairs = found.where(enough & (F.col("a") != F.col("b"))).select("a", "b", "size_a", "size_b")
-    texts = docs.groupBy("node").agg(F.first("text").alias("text"))
-    first = _verify(pairs.distinct(), texts).checkpoint()
+    first = _verify(pairs.distinct(), docs).checkpoint()
     components = connected_components(first.where("linked").select("a", "b"))
 
     overlap = F.when(F.col("a") == F.col("node"), F.col("size")).otherwise(F.col("overlap"))
@@ -298,7 +310,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     links = first.where("linked").select("a", "b")
     unsettled = _unsettled_pairs(members).checkpoint()
     if not unsettled.isEmpty():
-        links = links.union(_verify(unsettled, texts).where("linked").select("a", "b")).checkpoint()
+        links = links.union(_verify(unsettled, docs).where("linked").select("a", "b")).checkpoint()
         components = connected_components(links)
     return _label(docs.select("doc_id", "node"), sizes, links, components)
 
