@@ -224,3 +224,19 @@ def without_keys(
     cold_rows = keyed.join(hot, key, "left_anti").join(keys.join(hot, key, "left_anti"), key, "left_anti")
     null_rows = fact.where(F.col(key).isNull())
     return hot_rows.select(*fact.columns).unionByName(cold_rows.select(*fact.columns)).unionByName(null_rows)
+
+
+def with_keys(
+    fact: DataFrame, keys: DataFrame, key: str, max_broadcast_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """Fact rows whose ``key`` is among the distinct ``keys`` (a semi join).
+
+    Hot-key-safe in the same way as ``without_keys``; a null key never matches.
+    """
+    if is_small(keys, max_broadcast_rows):
+        return fact.join(F.broadcast(keys), key, "left_semi").select(*fact.columns)
+    hot = F.broadcast(hot_keys(fact, key))
+    keyed = fact.where(F.col(key).isNotNull())
+    hot_rows = keyed.join(F.broadcast(keys.join(hot, key, "left_semi")), key, "left_semi")
+    cold_rows = keyed.join(hot, key, "left_anti").join(keys.join(hot, key, "left_anti"), key, "left_semi")
+    return hot_rows.select(*fact.columns).unionByName(cold_rows.select(*fact.columns))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators.joins import without_keys
+from spendlens.session import checkpoint_dir
 from spendlens.sources.ingest import INGEST_TRANSACTION_LINES_SQL
 from spendlens.sources.lines import (
     CUSTOMER_LAYOUT,
@@ -58,7 +59,8 @@ def upsert_customers(customers: DataFrame, customer_lines: DataFrame) -> DataFra
     differing copies stay, since nothing orders them). Applying the same lines to the
     output again gives the same table.
     """
-    landed = dedupe_customers_last_wins(customer_lines).select(*CUSTOMER_COLUMNS)
+    checkpoint_dir(customers.sparkSession)
+    landed = dedupe_customers_last_wins(customer_lines).select(*CUSTOMER_COLUMNS).checkpoint()
     kept = without_keys(customers.select(*CUSTOMER_COLUMNS), landed.select("cust_id"), "cust_id").distinct()
     return kept.unionByName(landed)
 
@@ -68,9 +70,11 @@ def upsert_transactions(txns: DataFrame, txn_lines: DataFrame) -> DataFrame:
 
     Other rows pass unchanged, repeats and null trans_id included (a null key never
     matches). Each landed trans_id appears exactly once. The anti join splits out null
-    and hot ids, so a repeated id holding many rows never lands on one reducer.
+    and hot ids, so a repeated id holding many rows never lands on one reducer. The landed
+    winners are checkpointed, so the lines are parsed once.
     """
-    landed = landed_winners(txn_lines, TXN_LAYOUT, "trans_id").select(*TXN_COLUMNS)
+    checkpoint_dir(txns.sparkSession)
+    landed = landed_winners(txn_lines, TXN_LAYOUT, "trans_id").select(*TXN_COLUMNS).checkpoint()
     kept = without_keys(txns.select(*TXN_COLUMNS), landed.select("trans_id"), "trans_id")
     return kept.unionByName(landed)
 

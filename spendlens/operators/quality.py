@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.joins import broadcast_if_small
+from spendlens.operators.joins import BROADCAST_ROW_LIMIT, with_keys
 from spendlens.session import checkpoint_dir
 
 
@@ -14,17 +14,20 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def repeated_ids(df: DataFrame, key: str) -> DataFrame:
+def repeated_ids(df: DataFrame, key: str, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Per non-null ``key`` on two or more rows: ``num_rows`` and ``num_versions``.
 
-    ``num_versions`` counts distinct whole rows. Rows are first collapsed to distinct
-    versions (combined map-side, so mass repeats stay cheap), then counted per key.
+    ``num_versions`` counts distinct whole rows. Repeated keys are found on the key column
+    alone; only their rows are then collapsed to distinct versions (combined map-side, so
+    mass repeats stay cheap) and counted.
     """
-    versions = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = versions.groupBy(key).agg(
-        F.sum("_copies").alias("num_rows"), F.count(F.lit(1)).alias("num_versions")
+    checkpoint_dir(df.sparkSession)
+    rows = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("num_rows"))
+    repeated = rows.where(F.col("num_rows") >= 2).select(key).checkpoint()
+    versions = (
+        with_keys(df, repeated, key, max_broadcast_rows).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     )
-    return per_key.where(F.col("num_rows") >= 2)
+    return versions.groupBy(key).agg(F.sum("_copies").alias("num_rows"), F.count(F.lit(1)).alias("num_versions"))
 
 
 def null_counts(df: DataFrame, table_name: str) -> DataFrame:
@@ -52,19 +55,21 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
     return stacked.select("table_name", "_col.column_name", "num_rows", "_col.num_nulls")
 
 
-def orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+def orphans(
+    fact: DataFrame, dim: DataFrame, key: str, max_broadcast_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
     """Fact rows whose ``key`` is null or absent from ``dim``, with a ``reason``.
 
     The unknown keys are found on distinct keys first (combined map-side, so a hot key
-    costs one row per task), then checkpointed, counted and - when few - broadcast to
-    pick the fact rows without shuffling the fact table. Null keys never match a
-    dimension row, so they are selected directly.
+    costs one row per task), then checkpointed and counted. When few they are broadcast to
+    pick the fact rows without shuffling the fact table; otherwise the rows of hot keys
+    stay out of the shuffle. Null keys never match a dimension row, so they are selected
+    directly.
     """
     keys = fact.where(F.col(key).isNotNull()).select(key).distinct()
     unknown = keys.join(dim.select(key).distinct(), key, "left_anti")
     checkpoint_dir(fact.sparkSession)
-    unknown = broadcast_if_small(unknown.checkpoint(eager=True))
-    named = fact.join(unknown, key, "left_semi").select(*fact.columns)
+    named = with_keys(fact, unknown.checkpoint(), key, max_broadcast_rows)
     rows = named.unionByName(fact.where(F.col(key).isNull()).select(*fact.columns))
     reason = F.when(F.col(key).isNull(), F.lit(f"null_{_noun(key)}")).otherwise(F.lit(f"unknown_{_noun(key)}"))
     return rows.select(*fact.columns, reason.alias("reason"))

@@ -332,7 +332,7 @@ def upsert_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def merge_partial_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer count and spend of published plus landed transactions."""
     t = _tables(spark, folder)
-    landed = ingest.ingest_lines(t.txn_lines, TXN_LAYOUT)
+    landed = ingest.landed_amounts(t.txn_lines)
     return merge.merge_partial_totals(merge.spend_subtotals(t.txns), merge.spend_subtotals(landed))
 
 
@@ -494,3 +494,28 @@ SELECT t.cust_id, c.name, COUNT(*) AS num_trans, CAST(SUM(t.trans_total) AS DOUB
 FROM current_txns t LEFT JOIN current_customers c ON t.cust_id = c.cust_id
 GROUP BY t.cust_id, c.name
 """
+
+
+def country_summary_current(spark: SparkSession, folder: str) -> DataFrame:
+    """country_summary (unknown buyers dropped) over the tables after merging the landed lines.
+
+    The report is also written as country,count<TAB>min,max lines."""
+    t = _tables(spark, folder)
+    customers = merge.upsert_customers(t.customers, t.customer_lines)
+    txns = merge.upsert_transactions(t.txns, t.txn_lines)
+    output = scratch_path(spark, "country-summary-current")
+    summary = reports.country_summary(customers, txns, on_missing="drop").checkpoint()
+    sinks.write_lines(render.country_summary_lines(summary), output)
+    return summary
+
+
+COUNTRY_SUMMARY_CURRENT_SQL = f"""
+WITH current_customers AS ({merge.UPSERT_CUSTOMERS_SQL}),
+current_txns AS ({merge.UPSERT_TRANSACTIONS_SQL}),
+sizes AS (SELECT country_code, COUNT(*) AS num_customers FROM current_customers GROUP BY country_code)
+SELECT c.country_code, z.num_customers, CAST(MIN(t.trans_total) AS DOUBLE) AS min_total,
+       CAST(MAX(t.trans_total) AS DOUBLE) AS max_total
+FROM current_txns t JOIN current_customers c ON t.cust_id = c.cust_id
+JOIN sizes z ON c.country_code IS NOT DISTINCT FROM z.country_code
+GROUP BY c.country_code, z.num_customers
+"""
