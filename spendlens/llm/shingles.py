@@ -7,24 +7,31 @@ Words are what lies between ASCII white space, with A-Z lower-cased. A shingle i
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 WIDTH = 5
 # Text is worked on in blocks of about this many bytes, so that memory stays bounded.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _random = np.random.default_rng(20_011)
 _BYTE_CODES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = _random.integers(1, 2**63, WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHORT = _random.integers(1, 2**63, WIDTH, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_INVERSE_BASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
-_CODE_OF_BYTE = np.where(_IS_SPACE, np.uint64(0), _BYTE_CODES[_LOWER])
+_CODE_OF_BYTE = _BYTE_CODES[_LOWER]
+_CODE_OF_BYTE[[0x20, *range(0x09, 0x0E)]] = 0
+
+
+@lru_cache(maxsize=1)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``2**bits`` powers of the base and of its inverse."""
+    return np.cumprod(np.full(1 << bits, _BASE)), np.cumprod(np.full(1 << bits, _INVERSE_BASE))
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -60,16 +67,16 @@ def hash_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     n = len(offsets) - 1
     begins = np.zeros(len(data) + 1, dtype=bool)
     begins[offsets[:-1]] = True
-    space = _IS_SPACE[data]
+    space = (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
     is_start = ~space
     is_start[1:] &= space[:-1] | begins[1:-1]
     starts = np.flatnonzero(is_start)
     if not len(starts):
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-    lengths = np.diff(starts, append=len(data))
-    place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    powers = np.cumprod(np.full(int(lengths.max()), _BASE))
-    words = _mix(np.add.reduceat(_CODE_OF_BYTE[data[starts[0] :]] * powers[place], starts - starts[0]))
+    powers, inverse = _powers(max(len(data), BLOCK_BYTES).bit_length())
+    sums = np.cumsum(_CODE_OF_BYTE[data] * powers[: len(data)])
+    before = np.append(np.uint64(0), sums[starts[1:] - 1])
+    words = _mix(np.diff(before, append=sums[-1]) * inverse[starts])
     owner = np.searchsorted(offsets, starts, side="right") - 1
 
     hashes = np.zeros(0, dtype=np.uint64)
@@ -99,4 +106,5 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         hashes, of = hash_shingles(data, offsets)
         bounds = np.searchsorted(of, np.arange(len(offsets)))
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-            yield np.unique(hashes[a:b])
+            found = np.sort(hashes[a:b])
+            yield found[np.append(True, found[1:] != found[:-1])] if len(found) else found

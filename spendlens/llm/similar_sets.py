@@ -8,7 +8,9 @@ Two texts link when ``100 * |A & B| >= 75 * |A | B|``. The join never compares a
 2. Each index list pairs its members, skipping those whose size, or whose position in the
    list, already rules out enough overlap. Lists longer than ``SHORT_LIST`` pair every member
    with one hub only.
-3. Pairs are verified on the whole texts, and linked sets form components.
+3. A set that links has enough of its indexed part in common with other sets. That rules out
+   most pairs that only quote the same passage.
+   The others are verified on the whole texts, and linked sets form components.
 4. What is left are members of one long list in different components. Their overlap with the
    hub bounds their overlap with each other, so most are ruled out from answers already
    computed; the rest are verified as well. No link between components is lost.
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.components import connected_components
@@ -81,7 +83,7 @@ def _postings(texts: DataFrame, shared: tuple[np.ndarray, np.ndarray]) -> DataFr
                     continue
                 seen.add(node)
                 at = np.searchsorted(known[:-1], shingles)
-                order = np.lexsort((shingles, np.where(known[at] == shingles, frequency[at], 0)))
+                order = np.argsort(np.where(known[at] == shingles, frequency[at], 0), kind="stable")
                 n = len(shingles)
                 first = shingles[order[: n - (THRESHOLD * n + 99) // 100 + 1]]
                 parts.append((first, node, n))
@@ -105,9 +107,16 @@ def _needed(total: np.ndarray) -> np.ndarray:
     return -(-THRESHOLD * total // (100 + THRESHOLD))
 
 
-def _short_pairs(lists: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-    """Rows like those of ``_star``, with token 0, for the pairs in short lists that may link."""
-    found = []
+def _short_pairs(lists: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """Rows like those of ``_star``, with token 0, for the pairs in short lists that may link.
+
+    A row of a set with itself tells in how many of these lists it has company.
+    """
+    starts = np.cumsum(lengths) - lengths
+    shared = lists[:, np.repeat(lengths > 1, lengths)]
+    nodes, first, times = np.unique(shared[1], return_index=True, return_counts=True)
+    sizes = shared[2, first]
+    found = [np.stack([np.zeros_like(nodes), nodes, nodes, sizes, sizes, times])]
     for length in np.unique(lengths[lengths > 1]):
         rows = starts[lengths == length][:, None] + np.arange(length)
         left, right = np.triu_indices(length, 1)
@@ -124,16 +133,15 @@ def _pair_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     A long list gives one row for each member, with its token and the hub as ``a``. The hub is
     the set with the earliest position: the fewer shingles of its own a text has, the closer it
-    is to the common origin of edited copies. A set's
-    own size is passed on as a row with itself, from its first position. At most one short
-    list is kept between batches.
+    is to the common origin of edited copies. A set's own size is passed on as a row with itself,
+    from its first position. At most one short list is kept between batches.
     """
     kept = np.zeros((4, 0), np.int64)
     long_token, hub, last = None, None, None
     for batch in batches:
         rows = np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])
         sizes = rows[:, rows[3] == 0]
-        out = [np.stack([np.zeros_like(sizes[1]), *sizes[[1, 1, 2, 2, 2]]])]
+        out = [np.stack([np.zeros_like(sizes[1]), *sizes[[1, 1, 2, 2]], np.zeros_like(sizes[1])])]
         if long_token is not None:
             more = int(np.searchsorted(rows[0] != long_token, True)) if rows[0, -1] != long_token else rows.shape[1]
             out.append(_star(rows[:, :more], hub))
@@ -154,10 +162,10 @@ def _pair_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     long_token, hub = members[0, 0], members[:, 0]
             kept = rows[:, last:] if long_token is None else rows[:, :0]
             done = (lengths <= SHORT_LIST) & (starts < last)
-            out += _short_pairs(rows, starts[done], lengths[done])
+            out += _short_pairs(rows[:, np.repeat(done, lengths)], lengths[done])
         yield _pair_batch(out)
     if kept.shape[1]:
-        yield _pair_batch(_short_pairs(kept, np.array([0]), np.array([kept.shape[1]])))
+        yield _pair_batch(_short_pairs(kept, np.array([kept.shape[1]])))
 
 
 def _star(members: np.ndarray, hub: np.ndarray) -> np.ndarray:
@@ -187,7 +195,8 @@ def _count_overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             if changes[i]:
                 left = next(lefts)
                 kept_for, kept = keys[i], left
-            overlap[i] = len(right) + len(kept) - len(np.union1d(kept, right))
+            both = np.sort(np.concatenate([kept, right]))
+            overlap[i] = np.count_nonzero(both[1:] == both[:-1])
         yield pa.record_batch([a, b, pa.array(overlap)], names=["a", "b", "overlap"])
 
 
@@ -213,10 +222,21 @@ def _verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(counted, ["a", "b"]).withColumn("linked", F.col("overlap") * 100 >= union * THRESHOLD)
 
 
+def _may_link(size_a: Column, size_b: Column, company_a: Column, company_b: Column) -> Column:
+    """Whether two sets may link, by how many shingles of their indexed parts others have too.
+
+    Take the set whose indexed part ends first in the global order. What it shares from there
+    on lies in the rest of it; what it shares before lies in both indexed parts.
+    """
+    rest = F.floor((F.greatest(size_a, size_b) * THRESHOLD + 99) / 100) - 1
+    overlap = F.least(company_a, company_b) + rest
+    return overlap * (100 + THRESHOLD) >= (size_a + size_b) * THRESHOLD
+
+
 def _unsettled_pairs(members: DataFrame) -> DataFrame:
     """Pairs of a long list's members in different components that may still link.
 
-    ``members``: token, node, component, size, shared and rest (how many shingles the list's hub
+    ``members``: token, node, component, size, company (see ``_may_link``), shared and rest (how many shingles the list's hub
     has and lacks; the whole size where that isn't known), reach (how many lie from the token
     on). Two members share at most the smaller ``shared`` plus the smaller ``rest``. In the list
     of the first token that both have they share at most the smaller ``reach``. Those bounds
@@ -228,6 +248,7 @@ def _unsettled_pairs(members: DataFrame) -> DataFrame:
         F.max("shared").alias("shared"),
         F.max("rest").alias("rest"),
         F.max("reach").alias("reach"),
+        F.max("company").alias("company"),
     )
     mixed = parts.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("token")
     parts = parts.join(mixed, "token", "left_semi")
@@ -243,21 +264,27 @@ def _unsettled_pairs(members: DataFrame) -> DataFrame:
         & (F.col("p.component") < F.col("q.component"))
         & (F.col("p.high") * 100 >= F.col("q.low") * THRESHOLD)
         & (F.col("q.high") * 100 >= F.col("p.low") * THRESHOLD)
-        & may_link(*[F.col(f"{s}.{c}") for c in ("shared", "rest", "reach", "low") for s in "pq"]),
+        & may_link(*[F.col(f"{s}.{c}") for c in ("shared", "rest", "reach", "low") for s in "pq"])
+        & (
+            (F.col("p.low") < F.col("p.high"))
+            | (F.col("q.low") < F.col("q.high"))
+            | _may_link(*[F.col(f"{s}.{c}") for c in ("low", "company") for s in "pq"])
+        ),
     ).select(
         "p.token",
         F.col("p.component").alias("component"),
         F.col("q.component").alias("other"),
         *[F.col(f"q.{c}").alias(f"other_{c}") for c in ("shared", "rest", "reach", "low")],
     )
-    bounds = ("shared", "rest", "reach", "size")
+    bounds = ("shared", "rest", "reach", "size", "company")
     to_other = [("shared", "other_shared"), ("rest", "other_rest"), ("reach", "other_reach"), ("size", "other_low")]
     one = close.join(members, ["token", "component"]).where(may_link(*[F.col(c) for pair in to_other for c in pair]))
     one = one.select(
         "token", F.col("other").alias("component"), *[F.col(c).alias(f"{c}_a") for c in ("node", *bounds)]
     )
     pairs = one.join(members, ["token", "component"]).where(
-        may_link(*[F.col(c) for bound in bounds for c in (f"{bound}_a", bound)])
+        may_link(*[F.col(c) for bound in bounds[:4] for c in (f"{bound}_a", bound)])
+        & _may_link(*[F.col(c) for c in ("size_a", "size", "company_a", "company")])
         & (F.least("size_a", "size") * 100 >= F.greatest("size_a", "size") * THRESHOLD)
     )
     return pairs.select(
@@ -284,10 +311,21 @@ def link_similar(docs: DataFrame) -> DataFrame:
         .mapInArrow(_pair_members, ", ".join(f"{name} long" for name in _PAIR_COLUMNS))
         .checkpoint()
     )
-    sizes = found.where("token = 0 and a = b").groupBy(F.col("a").alias("node")).agg(F.max("size_a").alias("size"))
+    sizes = (
+        found.where("token != 0 or a = b")
+        .groupBy(F.col("b").alias("node"))
+        .agg(
+            F.max("size_b").alias("size"),
+            F.sum(F.when(F.col("token") == 0, F.col("reach_b")).otherwise(1)).alias("company"),
+        )
+        .checkpoint()
+    )
     enough = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * THRESHOLD
-    pairs = found.where(enough & (F.col("a") != F.col("b"))).select("a", "b", "size_a", "size_b")
-    first = _verify(pairs.distinct(), docs).checkpoint()
+    pairs = found.where(enough & (F.col("a") != F.col("b"))).select("a", "b", "size_a", "size_b").distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.select(F.col("node").alias(side), F.col("company").alias(f"company_{side}")), side)
+    pairs = pairs.where(_may_link(*[F.col(f"{c}_{side}") for c in ("size", "company") for side in "ab"]))
+    first = _verify(pairs.select("a", "b", "size_a", "size_b").checkpoint(), docs).checkpoint()
     components = connected_components(first.where("linked").select("a", "b"))
 
     overlap = F.when(F.col("a") == F.col("node"), F.col("size")).otherwise(F.col("overlap"))
@@ -296,11 +334,13 @@ def link_similar(docs: DataFrame) -> DataFrame:
         .select("token", "a", F.col("b").alias("node"), F.col("size_b").alias("size"), F.col("reach_b").alias("reach"))
         .join(first.select("a", F.col("b").alias("node"), "overlap"), ["a", "node"], "left")
         .join(components, "node", "left")
+        .join(sizes.select("node", "company"), "node")
         .select(
             "token",
             "node",
             F.coalesce("component", "node").alias("component"),
             "size",
+            "company",
             F.coalesce(overlap, "size").alias("shared"),
             F.coalesce(F.col("size") - overlap, "size").alias("rest"),
             "reach",
