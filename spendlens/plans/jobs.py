@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.expressions import age_range
-from spendlens.operators import approx, merge, ordering, quality
+from spendlens.operators import approx, merge, ordering, outliers, quality
 from spendlens.operators.filters import outside_band
 from spendlens.operators.joins import attach_group_size, attach_rows
 from spendlens.plans import monitoring, render, reports, run
@@ -496,6 +496,12 @@ GROUP BY t.cust_id, c.name
 """
 
 
+def unusual_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed transactions far outside what the same buyer has spent before, for review."""
+    t = _tables(spark, folder)
+    return outliers.unusual_transactions(t.txns, t.txn_lines)
+
+
 def country_summary_current(spark: SparkSession, folder: str) -> DataFrame:
     """country_summary (unknown buyers dropped) over the tables after merging the landed lines.
 
