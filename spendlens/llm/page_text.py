@@ -92,30 +92,47 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = frozenset(["article", "main"])
-_CHROME = frozenset("nav aside footer form button menu dialog head".split())
-# Words in class, id or role that name parts around the main text.
+_CHROME = frozenset("nav aside footer button menu dialog head".split())
+# Whole names in class, id or role of parts around the main text. Longer names that only hold
+# one of these words, such as with-sidebar or tag-social, tell about a page's layout or topic.
 _CHROME_NAMES = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|consent"
+    r"(?<![^\s\"'/])(?:class|id|role)\s*=\s*(?:[\"'](?:[^\"']*\s)?)?"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|consent"
     r"|footer|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*"
-    r"|subscribe|toolbar|widget)\b",
+    r"|subscribe|toolbar|widget|(?:ad|cookie|consent|newsletter|promo)-(?:banner|box|notice|popup|signup)"
+    r"|comments?-(?:area|form|list|section)|(?:related|share|sharing|social)-(?:articles|buttons|icons|links|posts)"
+    r"|(?:main|site)-(?:footer|menu|nav\w*))(?![^\s\"'])",
     re.IGNORECASE,
 )
 
 
+class _Mark:
+    """An element that its class, id or role, or being a form, marks as no part of the main text.
+
+    An article inside it shows that it wraps the page instead. Then neither its mark nor those
+    around it hold any longer.
+    """
+
+    def __init__(self, outer: _Mark | None) -> None:
+        self.outer = outer
+        self.holds = True
+
+
 def page_blocks(html: str) -> list[Block]:
     """The visible text blocks of a page, in order; unclosed and stray tags are tolerated."""
-    blocks: list[Block] = []
+    blocks: list[tuple[Block, _Mark | None]] = []
     pieces: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []
+    open_tags: list[tuple[str, bool, bool, _Mark | None]] = []
     linked = 0
-    in_link = article = chrome = False
+    in_link = article = chrome = article_seen = False
+    mark: _Mark | None = None
 
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
             words = text.count(" ") + 1
-            blocks.append(Block(text, words, min(1.0, linked / words), article, chrome))
+            blocks.append((Block(text, words, min(1.0, linked / words), article, chrome), mark))
         pieces.clear()
         linked = 0
 
@@ -144,19 +161,27 @@ def page_blocks(html: str) -> list[Block]:
         if name in _VOID:
             continue
         if not token[2]:
-            open_tags.append((name, article, chrome))
+            open_tags.append((name, article, chrome, mark))
             article = article or name in _ARTICLE
             chrome = chrome or name in _CHROME or (name == "header" and not article)
-            chrome = chrome or bool(token[4] and _CHROME_NAMES.search(token[4]) and name not in ("html", "body"))
-        elif any(opened == name for opened, _, _ in open_tags):
+            if name in _ARTICLE:
+                # after an article of its own, a page may hold comments and teasers marked up as articles
+                around = None if chrome or article_seen else mark
+                while around and around.holds:
+                    around.holds = False
+                    around = around.outer
+                article_seen = article_seen or (name == "article" and not chrome)
+            elif name == "form" or (token[4] and name not in ("html", "body") and _CHROME_NAMES.search(token[4])):
+                mark = _Mark(mark)
+        elif any(opened[0] == name for opened in open_tags):
             while True:
-                opened, article, chrome = open_tags.pop()
+                opened, article, chrome, mark = open_tags.pop()
                 if opened == name:
                     break
     if end < len(html):
         add(html[end:])
     close()
-    return blocks
+    return [block._replace(in_chrome=True) if around and around.holds else block for block, around in blocks]
 
 
 def _features(blocks: list[Block]) -> list[tuple[float, ...]]:

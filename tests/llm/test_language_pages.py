@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from spendlens.llm.language import document_languages, language_of, train_languages
@@ -50,3 +51,25 @@ def test_pages_without_an_article():
     running = "<p>" + "words of running text " * 12
     page = f"<ul><li><a>Home</a><li><a>News</a><li><a>Help</a></ul>{running}{running}{running}"
     assert main_text(page) == " ".join([("words of running text " * 12).strip()] * 3)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="layout with-sidebar"><article>{}</article></div>',
+        '<article class="post tag-social">{}</article>',
+        '<main id="menu" class="social">{}</main>',
+        '<form action="/"><div class="menu">Home</div><article>{}</article></form>',
+        '<div class="page widget"><div id=share><main><div class="banner"><article>{}</article></div></main></div></div>',
+        '<div class="no-comments has-menu">{}</div>',
+    ],
+)
+def test_wrappers_named_like_page_parts_keep_the_article(page):
+    running = " ".join(["words of running text"] * 12)
+    assert main_text(page.format(f"<p>{running}<p>{running}")) == f"{running} {running}"
+
+
+def test_comments_marked_up_as_articles():
+    comment = '<div class="comments"><article>First!</article></div>'
+    assert main_text(f"<article><p>Tea and toast</article>{comment}") == "Tea and toast"
+    assert main_text(f"<article><p>Tea and toast{comment}</article>") == "Tea and toast"
