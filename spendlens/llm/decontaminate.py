@@ -1,10 +1,9 @@
 """Find passages of a benchmark in a corpus.
 
 Each passage is looked for in windows of its own length. A window can only be like an item if
-they share a shingle, so windows are placed where a shared shingle makes the two line up. Each
-window gets a SimHash. Cutting it into one block more than ``RADIUS`` bits may differ leaves, by
-the pigeonhole principle, an equal block in every fingerprint within the radius, so an equi-join
-on blocks finds them all. What it finds is verified with the weighted shingles themselves.
+they share a shingle, so windows are placed where a shared shingle makes the two line up, and
+each is compared with the items of its length that the document shares a shingle with. The
+weighted shingles themselves are compared, so none of these windows that is alike enough is missed.
 
 All of it is built-in SQL functions.
 """
@@ -18,12 +17,8 @@ from spendlens.llm.expressions import WIDTH, hash_runs, let, word_list
 from spendlens.operators.joins import broadcast_if_small
 from spendlens.session import checkpoint_dir, table_path
 
-# Fingerprints may differ in so many of their 64 bits. At the similarity asked for they differ
-# in about 11.
-RADIUS = 15
+# The least share of all shingle weight that a window and an item have in common.
 SIMILARITY = 0.75
-_BLOCKS = RADIUS + 1
-_BLOCK_BITS = 64 // _BLOCKS
 
 
 def _weighted_shingles(words: Column) -> Column:
@@ -40,26 +35,6 @@ def _total(shingles: Column) -> Column:
     return F.aggregate(shingles, F.lit(0), lambda total, s: total + s["weight"])
 
 
-def simhash(shingles: Column) -> Column:
-    """64 bits, each the sign of the weighted vote of all shingle hashes."""
-
-    def bit(b: Column) -> Column:
-        votes = F.aggregate(
-            shingles, F.lit(0), lambda total, s: total + s["weight"] * (F.getbit(s["hash"], b).cast("int") * 2 - 1)
-        )
-        return F.when(votes > 0, F.lit("1")).otherwise(F.lit("0"))
-
-    half = lambda first: F.conv(F.array_join(F.transform(F.sequence(F.lit(first), F.lit(first + 31)), bit), ""), 2, 10)
-    return F.shiftleft(half(0).cast("long"), 32).bitwiseOR(half(32).cast("long"))
-
-
-def _blocks(fingerprint: Column) -> Column:
-    """(number, bits) of each block of a fingerprint."""
-    mask = (1 << _BLOCK_BITS) - 1
-    cut = [F.shiftrightunsigned(fingerprint, i * _BLOCK_BITS).bitwiseAND(F.lit(mask)) for i in range(_BLOCKS)]
-    return F.array(*[F.struct(F.lit(i).alias("block"), bits.alias("bits")) for i, bits in enumerate(cut)])
-
-
 def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Where documents (``doc_id``, ``text``) hold items (``item_id``, ``text``) of a benchmark.
 
@@ -75,15 +50,19 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
         .select("item_id", word_list(F.col("text")).alias("words"))
         .where(F.size("words") >= WIDTH)
         .select("item_id", F.size("words").alias("n_words"), "words", _weighted_shingles(F.col("words")).alias("item"))
-        .withColumn("item_bits", simhash(F.col("item")))
     )
-    index = items.select("n_words", F.posexplode(hash_runs(F.col("words"))).alias("at", "shingle")).distinct()
+    index = (
+        items.select("item_id", "n_words", F.posexplode(hash_runs(F.col("words"))).alias("at", "shingle"))
+        .groupBy("shingle", "n_words", "at")
+        .agg(F.collect_set("item_id").alias("ids"))
+    )
+    place = F.struct(F.greatest(F.col("position") - F.col("at"), F.lit(0)).alias("first"), "n_words")
     found = (
         docs.select("doc_id", F.posexplode(hash_runs(word_list(F.col("text")))).alias("position", "shingle"))
         .join(broadcast_if_small(index), "shingle")
-        .select("doc_id", F.struct(F.greatest(F.col("position") - F.col("at"), F.lit(0)).alias("first"), "n_words").alias("w"))
+        .select("doc_id", place.alias("w"), F.struct("n_words", "ids").alias("likely"))
         .groupBy("doc_id")
-        .agg(F.collect_set("w").alias("places"))
+        .agg(F.collect_set("w").alias("places"), F.collect_set("likely").alias("likely"))
         .checkpoint()
     )
 
@@ -91,16 +70,14 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
         part = lambda w: _weighted_shingles(F.slice(words, w["first"] + 1, w["n_words"]))
         return F.transform("places", lambda w: F.struct(w["first"].alias("first"), w["n_words"].alias("n_words"), part(w).alias("window")))
 
-    windows = (
+    same_length = F.filter("likely", lambda c: c["n_words"] == F.col("n_words"))
+    near = (
         docs.join(broadcast_if_small(found), "doc_id")
-        .select("doc_id", F.explode(let(word_list(F.col("text")), cut)).alias("w"))
-        .select("doc_id", "w.*")
-        .withColumn("bits", simhash(F.col("window")))
-        .withColumn("b", F.explode(_blocks(F.col("bits"))))
-    )
-    keyed = items.select("item_id", "n_words", "item", "item_bits", F.explode(_blocks(F.col("item_bits"))).alias("b"))
-    near = windows.join(broadcast_if_small(keyed), ["n_words", "b"]).where(
-        F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS
+        .select("doc_id", "likely", F.explode(let(word_list(F.col("text")), cut)).alias("w"))
+        .select("doc_id", "likely", "w.*")
+        .withColumn("item_id", F.explode(F.array_distinct(F.flatten(same_length["ids"]))))
+        .drop("likely")
+        .join(broadcast_if_small(items.select("item_id", "n_words", "item")), ["item_id", "n_words"])
     )
     shared = _total(F.array_intersect("window", "item"))
     similarity = let(shared, lambda s: s / (_total(F.col("window")) + _total(F.col("item")) - s))

@@ -55,6 +55,31 @@ def test_passages_are_found_where_they_lie(spark):
     assert find_passages(none, spark.createDataFrame(items, "item_id long, text string")).collect() == []
 
 
+def weighted_shingles(words):
+    return {tuple(words[i : i + 5]): len("".join(words[i : i + 5])) for i in range(len(words) - 4)}
+
+
+def test_all_edited_passages_that_are_alike_enough_are_found(spark):
+    rng = random.Random(4)
+    docs, items, alike = [], [], set()
+    for i in range(600):
+        item = made_up(rng, rng.choice([40, 80, 120, 200]))
+        copy = list(item)
+        for at in rng.sample(range(len(item)), max(1, len(item) // 40)):
+            copy[at] = "changed"
+        a, b = weighted_shingles(item), weighted_shingles(copy)
+        shared = sum(a[s] for s in a.keys() & b.keys())
+        if shared >= 0.75 * (sum(a.values()) + sum(b.values()) - shared):
+            alike.add((i, i))
+        docs.append((i, " ".join(made_up(rng, 20) + copy + made_up(rng, 20))))
+        items.append((i, " ".join(item)))
+    found = find_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert len(alike) > 300
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == alike
+
+
 def test_chain_passes_probabilities_on(spark):
     # made-up labels: "rude" depends on one word, "severe" on another among the rude texts
     rng = random.Random(3)
