@@ -14,6 +14,8 @@ Two texts link when ``100 * |A & B| >= 75 * |A | B|``. The join never compares a
 4. What is left are members of one long list in different components. Their overlap with the
    hub bounds their overlap with each other, so most are ruled out from answers already
    computed; the rest are verified as well. No link between components is lost.
+5. The links of each set are counted inside its component, where all of them lie. Large
+   components are cut into blocks, and each two blocks are compared as a whole.
 """
 
 from __future__ import annotations
@@ -37,9 +39,12 @@ SHORT_LIST = 16
 # So many of the most widely shared shingles are ordered by how many texts have them. Any
 # number gives the same result; more of them make index lists shorter.
 ORDERED_SHINGLES = 200_000
+# Components are compared in blocks of about so many sets.
+BLOCK_SETS = 256
 # A shingle is reported as shared once it occurs in so many texts of one batch.
 SHARED_IN_BATCH = 3
 
+_MATRIX_COLUMNS = 4096
 _PAIR_COLUMNS = ["token", "a", "b", "size_a", "size_b", "reach_b"]
 
 
@@ -292,11 +297,82 @@ def _unsettled_pairs(members: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def link_similar(docs: DataFrame) -> DataFrame:
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``left`` shares with each of ``right``."""
+    sets = [*left, *right]
+    _, column = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    overlap = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, int(column[-1]) + 1, _MATRIX_COLUMNS):
+        low, high = np.searchsorted(column, [start, start + _MATRIX_COLUMNS])
+        has = np.zeros((len(sets), min(_MATRIX_COLUMNS, int(column[-1]) + 1 - start)), np.float32)
+        has[row[low:high], column[low:high] - start] = 1
+        overlap += (has[: len(left)] @ has[len(left) :].T).astype(np.int64)
+    return overlap
+
+
+def _block_links(nodes: list[int], in_left: list[bool], sets: list[np.ndarray], same: bool) -> pa.RecordBatch:
+    """The links between two blocks, or inside one (``same``), of each set."""
+    left = [i for i, first in enumerate(in_left) if first]
+    right = left if same else [i for i, first in enumerate(in_left) if not first]
+    counts = np.zeros(len(nodes), np.int64)
+    if left and right:
+        overlap = _overlaps([sets[i] for i in left], [sets[i] for i in right])
+        size = np.array([len(s) for s in sets])
+        linked = overlap * 100 >= (size[left][:, None] + size[right] - overlap) * THRESHOLD
+        counts[left] = linked.sum(axis=1) - same  # but for each set with itself
+        if not same:
+            counts[right] = linked.sum(axis=0)
+    return pa.record_batch([pa.array(nodes, pa.int64()), counts], names=["node", "n_links"])
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links by set; rows text, node, component, low, high, block come sorted by component, low and high."""
+    key, nodes, in_left, sets = None, [], [], []
+    for batch in slices(batches):
+        columns = [batch.column(i).to_pylist() for i in range(1, 6)]
+        for node, component, low, high, block, shingles in zip(*columns, shingle_sets(batch.column(0)), strict=True):
+            if key != (component, low, high):
+                if nodes:
+                    yield _block_links(nodes, in_left, sets, key[1] == key[2])
+                key, nodes, in_left, sets = (component, low, high), [], [], []
+            nodes.append(node)
+            in_left.append(block == low)
+            sets.append(shingles)
+    if nodes:
+        yield _block_links(nodes, in_left, sets, key[1] == key[2])
+
+
+def _count_links(components: DataFrame, docs: DataFrame) -> DataFrame:
+    """(node, n_links) of every set in a component; the two sets of a pair have one link each."""
+    roots = components.select(F.col("component").alias("node"), "component")
+    members = components.select("node", "component").union(roots).distinct()
+    counted = members.groupBy("component").agg(F.count("node").alias("members"))
+    members = members.join(counted, "component").checkpoint()
+    larger = members.where("members > 2")
+    texts = _paired_texts(larger.select(F.col("node").alias("a"), F.col("node").alias("b")), docs)
+    blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
+    compared = (
+        larger.withColumn("blocks", blocks)
+        .withColumn("block", F.pmod(F.hash("node"), "blocks"))
+        .join(texts, "node")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("text", "node", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block")
+        .repartition("component", "low", "high")
+        .sortWithinPartitions("component", "low", "high")
+        .mapInArrow(_compare_blocks, "node long, n_links long")
+    )
+    pairs = members.where("members = 2").select("node", F.lit(1).cast("long").alias("n_links"))
+    return compared.groupBy("node").agg(F.sum("n_links").alias("n_links")).union(pairs)
+
+
+def link_similar(docs: DataFrame, count_links: bool = True) -> DataFrame:
     """Group documents (``doc_id``, ``text``) that links connect, directly or through others.
 
-    One row for each input row: doc_id, n_shingles (size of its set), n_links (sets it was
-    verified to link with, other than equal texts), component_id (the smallest doc_id of its
+    One row for each input row: doc_id, n_shingles (size of its set), n_links (different texts
+    it links with; left out without ``count_links``), component_id (the smallest doc_id of its
     group). A text that is null or has no words links with nothing and is its own group. Rows
     without a doc_id take part, but never name a group; if all of a group lack one, its
     component_id is null. Other columns are ignored.
@@ -352,28 +428,29 @@ def link_similar(docs: DataFrame) -> DataFrame:
     if not unsettled.isEmpty():
         links = links.union(_verify(unsettled, docs).where("linked").select("a", "b")).checkpoint()
         components = connected_components(links)
-    return _label(docs.select("doc_id", "node"), sizes, links, components)
+    labelled = _label(docs.select("doc_id", "node"), sizes, components)
+    if not count_links:
+        return labelled.drop("node")
+    return labelled.join(_count_links(components, docs), "node", "left").select(
+        "doc_id", "n_shingles", F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id"
+    )
 
 
-def _label(docs: DataFrame, sizes: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:
+def _label(docs: DataFrame, sizes: DataFrame, components: DataFrame) -> DataFrame:
     """Name each component by its smallest doc_id and give every document its row."""
-    degree = (
-        links.union(links.select("b", "a")).distinct().groupBy(F.col("a").alias("node")).agg(F.count("b").alias("n_links"))
-    )
     nodes = (
         docs.groupBy("node")
         .agg(F.min("doc_id").alias("smallest"))
         .join(sizes, "node")
         .join(components, "node", "left")
-        .join(degree, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     names = nodes.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    named = nodes.join(names, "component").select("node", "size", "n_links", "component_id")
+    named = nodes.join(names, "component").select("node", "size", "component_id")
     return docs.join(named, "node", "left").select(
+        "node",
         "doc_id",
         F.coalesce("size", F.lit(0)).cast("long").alias("n_shingles"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.when(F.col("size").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
     )
 
