@@ -24,14 +24,14 @@ TEXTS = [
     (6, "a"),
     (6, "a"),
     (None, "no id here\nbut two lines"),
+    (7, "a<|endoftext|>b  <|endoftext|>\n"),
+    (8, "before" + " " * 2_000_000 + "after"),
 ]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    loaded = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    loaded.encode_special_tokens = True
-    return loaded
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def documents(spark, rows=TEXTS):
