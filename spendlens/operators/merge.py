@@ -103,6 +103,13 @@ SELECT * FROM (
   FROM ({VALID_CUSTOMER_LINES_SQL})) WHERE pick = 1
 """
 
+# The record that each landing leaves a customer with.
+UPSERTED_CUSTOMER_LANDINGS_SQL = f"""
+SELECT * FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY cust_id, landed_at ORDER BY file_name DESC, line_no DESC) AS pick
+  FROM ({VALID_CUSTOMER_LINES_SQL})) WHERE pick = 1
+"""
+
 DEDUPE_CUSTOMERS_LAST_WINS_SQL = f"""
 SELECT cust_id, name, age, gender, country_code, salary, landed_at, file_name, line_no
 FROM ({_CUSTOMER_WINNERS_SQL})
@@ -116,11 +123,15 @@ UNION ALL
 SELECT cust_id, name, age, gender, country_code, salary FROM winners
 """
 
+# The last landed record of each transaction.
+TRANSACTION_WINNERS_SQL = f"""
+SELECT * FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY trans_id ORDER BY landed_at DESC, file_name DESC, line_no DESC) AS pick
+  FROM ({VALID_TRANSACTION_LINES_SQL})) WHERE pick = 1
+"""
+
 UPSERT_TRANSACTIONS_SQL = f"""
-WITH winners AS (
-  SELECT * FROM (
-    SELECT *, ROW_NUMBER() OVER (PARTITION BY trans_id ORDER BY landed_at DESC, file_name DESC, line_no DESC) AS pick
-    FROM ({VALID_TRANSACTION_LINES_SQL})) WHERE pick = 1)
+WITH winners AS ({TRANSACTION_WINNERS_SQL})
 SELECT trans_id, cust_id, trans_total, trans_num_items, trans_desc FROM txns t
 WHERE t.trans_id IS NULL OR NOT EXISTS (SELECT 1 FROM winners w WHERE w.trans_id = t.trans_id)
 UNION ALL

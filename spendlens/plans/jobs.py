@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.expressions import age_range
-from spendlens.operators import approx, merge, ordering, outliers, quality
+from spendlens.operators import approx, history, merge, ordering, outliers, quality
 from spendlens.operators.filters import outside_band
 from spendlens.operators.joins import attach_group_size, attach_rows
-from spendlens.plans import monitoring, render, reports, run
+from spendlens.plans import monitoring, refresh, render, reports, run, sales
 from spendlens.session import scratch_path
 from spendlens.sources import generate, ingest, lines, sinks
 from spendlens.sources.lines import CUSTOMER_LAYOUT, TXN_LAYOUT
@@ -525,3 +525,25 @@ FROM current_txns t JOIN current_customers c ON t.cust_id = c.cust_id
 JOIN sizes z ON c.country_code IS NOT DISTINCT FROM z.country_code
 GROUP BY c.country_code, z.num_customers
 """
+
+
+# --- customers over time, and the nightly refresh ---------------------------------------
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record that each customer had, with the landings between which it held."""
+    t = _tables(spark, folder)
+    return history.customer_history(t.customers, t.customer_lines)
+
+
+def daily_country_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed sales per batch day and the country that the buyer had when they landed."""
+    t = _tables(spark, folder)
+    return sales.daily_country_sales(t.customers, t.customer_lines, t.txn_lines)
+
+
+def nightly_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge the landed lines, publish both tables and all nine reports as one version.
+
+    Versions are kept under ``root``, a new folder by default. Returns the lines of all reports."""
+    return refresh.refresh_folder(spark, folder, root or scratch_path(spark, "published"))

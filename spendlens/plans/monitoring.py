@@ -10,21 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.sources.lines import (
+    BATCH_DAY_SQL,
     QUARANTINE_CUSTOMER_LINES_SQL,
     QUARANTINE_TRANSACTION_LINES_SQL,
     Layout,
+    batch_day,
     quarantine,
 )
 
-BATCH_DAY_PATTERN = r"(\d{4}-\d{2}-\d{2})"
-
-
-def batch_day(file_name) -> F.Column:
-    """The batch day written in a landed file's path, or null if it has none."""
-    day = F.regexp_extract(file_name, BATCH_DAY_PATTERN, 1)
-    return F.when(day != "", F.to_date(day))
-
-
 def utc_date(ts) -> F.Column:
     """The calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
@@ -56,16 +49,15 @@ def landing_lag(lines: DataFrame, table_name: str) -> DataFrame:
 
 _LANDING_LAG_SELECT = """
 SELECT '{table}' AS table_name, file_name,
-       CAST(NULLIF(regexp_extract(file_name, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1), '') AS DATE) AS batch_day,
-       MIN(landed_at) AT TIME ZONE 'UTC' AS first_landed_at, MAX(landed_at) AT TIME ZONE 'UTC' AS last_landed_at,
+       {day} AS batch_day, MIN(landed_at) AT TIME ZONE 'UTC' AS first_landed_at, MAX(landed_at) AT TIME ZONE 'UTC' AS last_landed_at,
        COUNT(DISTINCT landed_at) AS landings, COUNT(DISTINCT line_no) AS num_lines,
-       CAST(CAST(MIN(landed_at) AT TIME ZONE 'UTC' AS DATE)
-            - CAST(NULLIF(regexp_extract(file_name, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1), '') AS DATE) AS INTEGER)
-         AS days_late
+       CAST(CAST(MIN(landed_at) AT TIME ZONE 'UTC' AS DATE) - {day} AS INTEGER) AS days_late
 FROM {table} GROUP BY file_name"""
 
 # Landing lag of both landed-line tables in plain SQL, used as a test.
-LANDING_LAG_SQL = " UNION ALL ".join(_LANDING_LAG_SELECT.format(table=t) for t in ("customer_lines", "txn_lines"))
+LANDING_LAG_SQL = " UNION ALL ".join(
+    _LANDING_LAG_SELECT.format(table=t, day=BATCH_DAY_SQL) for t in ("customer_lines", "txn_lines")
+)
 
 
 def quarantine_summary(lines: DataFrame, layout: Layout, table_name: str) -> DataFrame:
@@ -78,13 +70,12 @@ def quarantine_summary(lines: DataFrame, layout: Layout, table_name: str) -> Dat
 
 _QUARANTINE_SUMMARY_SELECT = """
 SELECT '{table}' AS table_name,
-       CAST(NULLIF(regexp_extract(file_name, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1), '') AS DATE) AS batch_day,
-       reason, COUNT(*) AS num_lines, COUNT(DISTINCT file_name) AS num_files
+       {day} AS batch_day, reason, COUNT(*) AS num_lines, COUNT(DISTINCT file_name) AS num_files
 FROM ({rejected}) GROUP BY batch_day, reason"""
 
 # Rejected lines per batch day and reason in plain SQL, used as a test.
 QUARANTINE_SUMMARY_SQL = " UNION ALL ".join(
-    _QUARANTINE_SUMMARY_SELECT.format(table=table, rejected=rejected)
+    _QUARANTINE_SUMMARY_SELECT.format(table=table, rejected=rejected, day=BATCH_DAY_SQL)
     for table, rejected in (
         ("customer_lines", QUARANTINE_CUSTOMER_LINES_SQL),
         ("txn_lines", QUARANTINE_TRANSACTION_LINES_SQL),

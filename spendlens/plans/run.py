@@ -101,7 +101,7 @@ def run_report(
     params: dict | None = None,
     subtotals: DataFrame | None = None,
 ) -> DataFrame:
-    """Compute one report, write its lines to ``out`` (replacing it) and return the rows.
+    """Compute one report, write its lines to ``out`` (replacing it) and return the computed rows.
 
     Pass ``subtotals`` (from ``shared_subtotals``) to reuse one pass over the transactions.
     """
@@ -114,7 +114,8 @@ def run_report(
         rows = report.compute(customers, **(params or {}))
     # computed in full before the earlier output is replaced, so a failing report leaves it alone
     checkpoint_dir(rows.sparkSession)
-    write_lines(report.render(rows).checkpoint(), out)
+    rows = rows.checkpoint()
+    write_lines(report.render(rows), out)
     return rows
 
 

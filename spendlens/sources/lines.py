@@ -50,6 +50,16 @@ KIND_SPARK_TYPES = {
 
 FILE_COLUMNS = ["file_name", "line_no", "landed_at"]
 
+# A folder of a landed file's path that names its batch day.
+BATCH_DAY_PATTERN = r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/"
+BATCH_DAY_SQL = f"TRY_CAST(NULLIF(regexp_extract(file_name, '{BATCH_DAY_PATTERN}', 1), '') AS DATE)"
+
+
+def batch_day(file_name: Column) -> Column:
+    """The batch day named by a folder of a landed file's path, or null if it has none."""
+    day = F.regexp_extract(file_name, BATCH_DAY_PATTERN, 1)
+    return F.when(day != "", day.try_cast("date"))
+
 
 @dataclass(frozen=True)
 class Field:
