@@ -21,6 +21,7 @@ from spendlens.sources import generate, ingest, lines, sinks
 from spendlens.sources.lines import CUSTOMER_LAYOUT, TXN_LAYOUT
 from spendlens.sources.tables import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, TXN_COLUMNS, Tables
 from spendlens.streaming import ingest as stream_ingest
+from spendlens.streaming import rejected
 from spendlens.streaming import reports as stream_reports
 
 
@@ -392,8 +393,12 @@ def run_reports(spark: SparkSession, folder: str) -> DataFrame:
 # --- streaming -----------------------------------------------------------------------
 
 
+# A backlog is taken in batches of so many landed files.
+FILES_PER_BATCH = 1000
+
+
 def _landed_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return stream_ingest.read_lines_stream(spark, folder, f"{table}.parquet")
+    return stream_ingest.read_lines_stream(spark, folder, f"{table}.parquet", max_files_per_trigger=FILES_PER_BATCH)
 
 
 def stream_ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,13 +435,14 @@ def _stream_report(spark: SparkSession, folder: str, report: str) -> DataFrame:
     query = stream_reports.start_report_stream(
         _landed_stream(spark, folder, "txn_lines"),
         _tables(spark, folder).customers,
-        report,
-        f"{root}/state",
-        f"{root}/report",
+        [report],
+        f"{root}/table",
+        f"{root}/quarantine",
+        f"{root}/reports",
         f"{root}/checkpoint",
     )
     stream_reports.run_until_caught_up(query)
-    return stream_reports.read_report(spark, f"{root}/report")
+    return stream_reports.read_report(spark, f"{root}/reports", report)
 
 
 def stream_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -454,6 +460,19 @@ def stream_age_gender_stats(spark: SparkSession, folder: str) -> DataFrame:
     return _stream_report(spark, folder, "age_gender_stats")
 
 
+def stream_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines of both feeds per batch day and reason, kept current by a stream."""
+    root = scratch_path(spark, "stream-rejected")
+    query = rejected.start_rejected_counts(
+        _landed_stream(spark, folder, "customer_lines"),
+        _landed_stream(spark, folder, "txn_lines"),
+        f"{root}/state",
+        f"{root}/checkpoint",
+    )
+    stream_reports.run_until_caught_up(query)
+    return rejected.rejected_counts(spark, f"{root}/state")
+
+
 # --- landing monitoring ----------------------------------------------------------------
 
 

@@ -51,14 +51,31 @@ def buyer_subtotals(txns: DataFrame) -> DataFrame:
     )
 
 
-def customer_totals_from(subtotals: DataFrame, customers: DataFrame, on_missing: str = "keep") -> DataFrame:
+def buyer_total_partials(subtotals: DataFrame, customers: DataFrame, on_missing: str = "keep") -> DataFrame:
+    """Per (cust_id, name): number of transactions and spend, still an exact decimal.
+
+    Partials of disjoint sets of transactions merge with ``merge_buyer_totals``.
+    """
     joined = attach(subtotals, customers.select("cust_id", "name"), "cust_id", on_missing)
-    return joined.groupBy("cust_id", "name").agg(
-        F.sum("num_rows").alias("num_trans"),
-        F.sum("sum_total").cast("double").alias("total_sum"),
+    return merge_buyer_totals(joined.withColumnsRenamed({"num_rows": "num_trans", "sum_total": "total_sum"}))
+
+
+def merge_buyer_totals(partials: DataFrame) -> DataFrame:
+    """Combine (cust_id, name) partials: counts and sums add up."""
+    return partials.groupBy("cust_id", "name").agg(
+        F.sum("num_trans").alias("num_trans"), F.sum("total_sum").alias("total_sum")
     )
 
 
+def finish_buyer_totals(partials: DataFrame) -> DataFrame:
+    """The exact sum as double."""
+    return partials.withColumn("total_sum", F.col("total_sum").cast("double"))
+
+
+def customer_totals_from(subtotals: DataFrame, customers: DataFrame, on_missing: str = "keep") -> DataFrame:
+    return finish_buyer_totals(buyer_total_partials(subtotals, customers, on_missing))
+
+
 def customer_totals(customers: DataFrame, txns: DataFrame, on_missing: str = "keep") -> DataFrame:
     """Per buyer (cust_id, name): number of transactions and exact total spend.
 
