@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.expressions import age_range
-from spendlens.operators import approx, history, merge, ordering, outliers, quality
+from spendlens.operators import approx, history, merge, ordering, outliers, quality, segments
 from spendlens.operators.filters import outside_band
 from spendlens.operators.joins import attach_group_size, attach_rows
 from spendlens.plans import monitoring, refresh, render, reports, run, sales
@@ -566,3 +566,9 @@ def nightly_refresh(spark: SparkSession, folder: str, root: str | None = None) -
 
     Versions are kept under ``root``, a new folder by default. Returns the lines of all reports."""
     return refresh.refresh_folder(spark, folder, root or scratch_path(spark, "published"))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Known buyers in five segments, by how often they buy and how much they spend each time."""
+    t = _tables(spark, folder)
+    return segments.customer_segments(t.customers, t.txns)
