@@ -29,3 +29,11 @@ def hash_runs(words: Column, width: int = WIDTH) -> Column:
         return F.when(n >= width, each).when(n > 0, F.array(F.xxhash64(hashes))).otherwise(F.array().cast("array<bigint>"))
 
     return let(F.transform(words, lambda w: F.xxhash64(w)), runs)
+
+
+def in_share(key: Column, share: Column | float) -> Column:
+    """Whether a row belongs to a sample of this share of all rows, told by a hash of ``key``.
+
+    The share may be as small as the largest corpus needs; it is not rounded.
+    """
+    return F.shiftrightunsigned(F.xxhash64(key), 11) / F.lit(float(1 << 53)) < share

@@ -19,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.llm.expressions import in_share
 from spendlens.session import table_path
 
 # Letter runs are hashed into this many rows of the model.
 GRAM_ROWS = 1 << 18
-# Languages are learned from about this many labelled documents, picked by a hash of the id.
-MAX_TRAINING_DOCS = 20_000
+# Each language is learned from about this many documents, picked by a hash of the id.
+MAX_TRAINING_DOCS = 5_000
+# Values of ``lang`` that are learned at most. The model takes 1 MB for each.
+MAX_LANGUAGES = 50
 UNDETERMINED = "und"
 
 _BLOCK_CHARACTERS = 1 << 19
@@ -70,11 +73,20 @@ def _words(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray, np.n
         first += len(lowered)
 
 
-def train_languages(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> LanguageModel:
-    """Learn every value of ``lang`` from documents (``doc_id``, ``text``, ``lang``) that have one."""
+def train_languages(
+    docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS, max_languages: int = MAX_LANGUAGES
+) -> LanguageModel:
+    """Learn the values of ``lang`` from documents (``doc_id``, ``text``, ``lang``) that have one.
+
+    Each language is learned from about ``max_docs`` documents, or all if it has fewer, so that a
+    rare one is not lost in a large corpus. If there are more than ``max_languages``, the most
+    frequent ones are learned.
+    """
     labelled = docs.where("lang is not null").select("doc_id", "text", "lang")
-    share = max_docs / max(1, labelled.select("lang").count())
-    picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    shares = sizes.orderBy(F.desc("size"), "lang").limit(max_languages).select("lang", (max_docs / F.col("size")).alias("share"))
+    picked = labelled.join(F.broadcast(shares), "lang").where(in_share(F.col("doc_id"), F.col("share")))
+    picked = picked.select("doc_id", "text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,14 +18,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.llm.expressions import in_share
 from spendlens.session import table_path
 
 # The chain is trained on about this many labelled documents, picked by a hash of the id.
 MAX_TRAINING_DOCS = 6_000
 # Words must occur in so many training documents to count.
 MIN_WORD_DOCS = 3
-# Letters that the short and the long form of a word keep.
+# Letters that the stems of a word keep. Stems and whole words are all features.
 STEMS = (4, 6)
+# Scripts that write no spaces between words; each two letters in a row are a feature.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 FOLDS = 3
 # Above this probability of the last category a document counts as toxic.
 TOXIC = 0.5
@@ -130,11 +133,13 @@ def _predict(model: LinearModel, words: _Words, earlier: np.ndarray) -> np.ndarr
 
 
 def _distinct_words(text: Column) -> Column:
-    """The words of a text, cut to each of ``STEMS`` letters so that inflected forms count as one."""
-    words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}']+"))
-    short = F.transform(words, lambda w: F.left(w, F.lit(STEMS[0])))
-    long = F.transform(words, lambda w: F.left(w, F.lit(STEMS[1])))
-    return F.array_remove(F.array_union(short, long), "")
+    """The words of a text, and their stems so that inflected forms have something in common."""
+    text = F.lower(F.coalesce(text, F.lit("")))
+    words = F.array_distinct(F.split(text, r"[^\p{L}\p{N}']+"))
+    stems = [F.transform(words, lambda w, n=n: F.left(w, F.lit(n))) for n in STEMS]
+    pairs = F.regexp_extract_all(text, F.lit(f"(?=([{UNSPACED}]{{2}}))"), F.lit(1))
+    unspaced = F.when(text.rlike(f"[{UNSPACED}]"), pairs).otherwise(F.array().cast("array<string>"))
+    return F.array_remove(F.array_distinct(F.concat(words, *stems, unspaced)), "")
 
 
 def train_chain(labelled: DataFrame, categories: Sequence[str], max_docs: int = MAX_TRAINING_DOCS) -> ToxicityChain:
@@ -145,7 +150,7 @@ def train_chain(labelled: DataFrame, categories: Sequence[str], max_docs: int =
     """
     share = max_docs / max(1, labelled.count())
     sample = (
-        labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+        labelled.where(in_share(F.col("doc_id"), share))
         .select(_distinct_words(F.col("text")).alias("_words"), *[F.col(c).cast("double") for c in categories])
         .toArrow()
         .combine_chunks()
@@ -171,17 +176,19 @@ def train_chain(labelled: DataFrame, categories: Sequence[str], max_docs: int =
 
 
 def toxicity_of(text: Column, chain: ToxicityChain) -> Column:
-    """A struct with the probability of each category; null and empty texts have no words.
+    """A struct with the probability of each category, 0 for a text without letters and digits.
 
     Texts are read whole, and how often a word occurs doesn't matter.
     """
+    has_words = F.coalesce(text.rlike(r"[\p{L}\p{N}]"), F.lit(False))
     used = sorted({word for model in chain.models for word in model.words})
     present = F.array_intersect(_distinct_words(text), F.lit(used) if used else F.array().cast("array<string>"))
     state = F.struct(present.alias("words"), F.array().cast("array<double>").alias("done"))
     for model in chain.models:
         state = _named(state, _next_category(model))
     fields = [(i, category) for i, category in enumerate(chain.categories)]
-    return _named(state, lambda s: F.struct(*[s["done"][i].alias(category) for i, category in fields]))
+    probability = lambda s, i: F.when(has_words, s["done"][i]).otherwise(0.0)
+    return _named(state, lambda s: F.struct(*[probability(s, i).alias(category) for i, category in fields]))
 
 
 def _named(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -218,4 +225,4 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(table_path(folder, "documents"))
     chain = corpus_chain(docs, spark.read.parquet(table_path(folder, "labels")))
     scored = docs.select("doc_id", toxicity_of(F.col("text"), chain).alias("toxicity"))
-    return scored.select("doc_id", "toxicity.*", (F.col("toxicity.toxic") >= TOXIC).alias("is_toxic"))
+    return scored.select("doc_id", "toxicity.*", (F.col("toxicity.toxic") > TOXIC).alias("is_toxic"))
