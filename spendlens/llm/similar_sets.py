@@ -14,8 +14,10 @@ Two texts link when ``100 * |A & B| >= 75 * |A | B|``. The join never compares a
 4. What is left are members of one long list in different components. Their overlap with the
    hub bounds their overlap with each other, so most are ruled out from answers already
    computed; the rest are verified as well. No link between components is lost.
-5. The links of each set are counted inside its component, where all of them lie. Large
-   components are cut into blocks, and each two blocks are compared as a whole.
+5. The links of each set are counted inside its component, where all of them lie. In a large
+   component every set is compared with one hub. What two sets each share with the hub bounds what
+   they share with each other, which settles most pairs at once, in blocks of sets that are alike
+   in this. Only blocks that it leaves open are compared set by set.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 from spendlens.llm.components import connected_components
 from spendlens.llm.shingles import shingle_sets, slices
 from spendlens.operators.joins import is_small
+from spendlens.operators.ordering import with_positions
 from spendlens.session import checkpoint_dir, table_path
 
 # Links need this much of the union in common, in hundredths.
@@ -345,27 +348,91 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield _block_links(nodes, in_left, sets, key[1] == key[2])
 
 
-def _count_links(components: DataFrame, docs: DataFrame) -> DataFrame:
+def _hub_overlaps(members: DataFrame, links: DataFrame, sizes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``members`` (component, node) with their size, what they share with the hub, and its size.
+
+    A component's hub is the set with the most links known so far.
+    """
+    ends = links.select(F.col("a").alias("node")).union(links.select("b"))
+    degrees = ends.groupBy("node").agg(F.count(F.lit(1)).alias("degree")).join(members, "node")
+    hubs = degrees.groupBy("component").agg(F.max_by("node", F.struct("degree", "node")).alias("a"))
+    hubs = hubs.join(sizes.select(F.col("node").alias("a"), F.col("size").alias("size_a")), "a").checkpoint()
+    pairs = members.join(sizes.select("node", "size"), "node").join(F.broadcast(hubs) if is_small(hubs) else hubs, "component")
+    pairs = pairs.withColumnsRenamed({"node": "b", "size": "size_b"}).checkpoint()
+    counted = _verify(pairs.where("a != b"), docs).select(*pairs.columns, "overlap")
+    counted = counted.unionByName(pairs.where("a = b").withColumn("overlap", F.col("size_b")))
+    return counted.select(
+        "component", F.col("b").alias("node"), F.col("size_b").alias("size"), F.col("overlap").alias("shared"),
+        F.col("size_a").alias("hub_size"),
+    )
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Each two blocks of a component: component, low, high, and whether all their sets link.
+
+    ``members`` has component, block, size, shared and hub_size. ``linked`` is null where only a
+    comparison can tell.
+    """
+    extra = F.col("size") - F.col("shared")
+    blocks = members.groupBy("component", "block").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max("hub_size").alias("hub"),
+        *[f(c).alias(f"{f.__name__}_{c}") for c in ("size", "shared") for f in (F.min, F.max)],
+        F.max(extra).alias("max_extra"),
+    )
+    p, q = blocks.alias("p"), blocks.alias("q")
+    both = lambda name: (F.col(f"p.{name}"), F.col(f"q.{name}"))
+    total = lambda name: F.col(f"p.{name}") + F.col(f"q.{name}")
+    least = total("min_shared") - F.col("p.hub")
+    most = F.least(*both("max_shared")) + F.least(*both("max_extra"))
+    all_link = least * (100 + THRESHOLD) >= total("max_size") * THRESHOLD
+    none_links = most * (100 + THRESHOLD) < total("min_size") * THRESHOLD
+    same = (F.col("p.component") == F.col("q.component")) & (F.col("p.block") <= F.col("q.block"))
+    return p.join(q, same).select(
+        "p.component",
+        F.col("p.block").alias("low"),
+        F.col("q.block").alias("high"),
+        F.col("p.n").alias("n_low"),
+        F.col("q.n").alias("n_high"),
+        F.when(all_link, True).when(none_links, False).alias("linked"),
+    )
+
+
+def _count_links(components: DataFrame, docs: DataFrame, sizes: DataFrame, links: DataFrame) -> DataFrame:
     """(node, n_links) of every set in a component; the two sets of a pair have one link each."""
     roots = components.select(F.col("component").alias("node"), "component")
     members = components.select("node", "component").union(roots).distinct()
     counted = members.groupBy("component").agg(F.count("node").alias("members"))
     members = members.join(counted, "component").checkpoint()
-    larger = members.where("members > 2")
-    texts = _paired_texts(larger.select(F.col("node").alias("a"), F.col("node").alias("b")), docs)
-    blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
+    pairs = members.where("members = 2").select("node", F.lit(1).cast("long").alias("n_links"))
+    whole = members.where((F.col("members") > 2) & (F.col("members") <= BLOCK_SETS))
+    compared = whole.select("node", "component", *[F.lit(0).cast("long").alias(c) for c in ("low", "high", "block")])
+    large = members.where(F.col("members") > BLOCK_SETS).select("component", "node")
+    if not large.isEmpty():
+        by_hub = _hub_overlaps(large, links, sizes, docs)
+        placed = with_positions(by_hub, [F.col(c) for c in ("component", "shared", "size", "node")])
+        placed = placed.withColumn("block", F.floor((F.col("position") - 1) / BLOCK_SETS)).checkpoint()
+        block_pairs = _block_pairs(placed).checkpoint()
+        settled = block_pairs.where("linked")
+        own = F.when(F.col("low") == F.col("high"), 1).otherwise(0)
+        sides = settled.select("component", F.col("low").alias("block"), (F.col("n_high") - own).alias("n_links")).union(
+            settled.where("low != high").select("component", "high", "n_low")
+        )
+        sides = sides.groupBy("component", "block").agg(F.sum("n_links").alias("n_links"))
+        pairs = pairs.union(placed.join(sides, ["component", "block"]).select("node", "n_links"))
+        unsettled = block_pairs.where("linked IS NULL").select("component", "low", "high")
+        in_pair = unsettled.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+        opened = placed.select("component", "block", "node").join(in_pair, ["component", "block"])
+        compared = compared.union(opened.select("node", "component", "low", "high", "block")).checkpoint()
+    texts = _paired_texts(compared.select(F.col("node").alias("a"), F.col("node").alias("b")), docs)
     compared = (
-        larger.withColumn("blocks", blocks)
-        .withColumn("block", F.pmod(F.hash("node"), "blocks"))
-        .join(texts, "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("text", "node", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block")
+        compared.join(texts, "node")
+        .select("text", "node", "component", "low", "high", "block")
         .repartition("component", "low", "high")
         .sortWithinPartitions("component", "low", "high")
         .mapInArrow(_compare_blocks, "node long, n_links long")
     )
-    pairs = members.where("members = 2").select("node", F.lit(1).cast("long").alias("n_links"))
-    return compared.groupBy("node").agg(F.sum("n_links").alias("n_links")).union(pairs)
+    return compared.union(pairs).groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
 def link_similar(docs: DataFrame, count_links: bool = True) -> DataFrame:
@@ -431,7 +498,7 @@ def link_similar(docs: DataFrame, count_links: bool = True) -> DataFrame:
     labelled = _label(docs.select("doc_id", "node"), sizes, components)
     if not count_links:
         return labelled.drop("node")
-    return labelled.join(_count_links(components, docs), "node", "left").select(
+    return labelled.join(_count_links(components, docs, sizes, links), "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id"
     )
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.expressions import in_share
+from spendlens.llm.expressions import in_share, let
 from spendlens.session import table_path
 
 # The chain is trained on about this many labelled documents, picked by a hash of the id.
@@ -27,8 +27,9 @@ MAX_TRAINING_DOCS = 6_000
 MIN_WORD_DOCS = 3
 # Letters that the stems of a word keep. Stems and whole words are all features.
 STEMS = (4, 6)
-# Scripts that write no spaces between words; each two letters in a row are a feature.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# Letters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, Kana and Han. Each two
+# of them in a row are a feature.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 FOLDS = 3
 # Above this probability of the last category a document counts as toxic.
 TOXIC = 0.5
@@ -134,12 +135,15 @@ def _predict(model: LinearModel, words: _Words, earlier: np.ndarray) -> np.ndarr
 
 def _distinct_words(text: Column) -> Column:
     """The words of a text, and their stems so that inflected forms have something in common."""
-    text = F.lower(F.coalesce(text, F.lit("")))
-    words = F.array_distinct(F.split(text, r"[^\p{L}\p{N}']+"))
-    stems = [F.transform(words, lambda w, n=n: F.left(w, F.lit(n))) for n in STEMS]
-    pairs = F.regexp_extract_all(text, F.lit(f"(?=([{UNSPACED}]{{2}}))"), F.lit(1))
-    unspaced = F.when(text.rlike(f"[{UNSPACED}]"), pairs).otherwise(F.array().cast("array<string>"))
-    return F.array_remove(F.array_distinct(F.concat(words, *stems, unspaced)), "")
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    pairs = F.regexp_extract_all(lowered, F.lit(f"(?=([{UNSPACED}]{{2}}))"), F.lit(1))
+    unspaced = F.when(lowered.rlike(f"[{UNSPACED}]"), pairs).otherwise(F.array().cast("array<string>"))
+
+    def features(words: Column) -> Column:
+        stems = [F.transform(words, lambda w, n=n: F.left(w, F.lit(n))) for n in STEMS]
+        return F.array_remove(F.array_distinct(F.concat(words, *stems, unspaced)), "")
+
+    return let(F.array_distinct(F.split(lowered, r"[^\p{L}\p{N}']+")), features)
 
 
 def train_chain(labelled: DataFrame, categories: Sequence[str], max_docs: int = MAX_TRAINING_DOCS) -> ToxicityChain:
@@ -185,15 +189,10 @@ def toxicity_of(text: Column, chain: ToxicityChain) -> Column:
     present = F.array_intersect(_distinct_words(text), F.lit(used) if used else F.array().cast("array<string>"))
     state = F.struct(present.alias("words"), F.array().cast("array<double>").alias("done"))
     for model in chain.models:
-        state = _named(state, _next_category(model))
+        state = let(state, _next_category(model))
     fields = [(i, category) for i, category in enumerate(chain.categories)]
     probability = lambda s, i: F.when(has_words, s["done"][i]).otherwise(0.0)
-    return _named(state, lambda s: F.struct(*[probability(s, i).alias(category) for i, category in fields]))
-
-
-def _named(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` evaluated once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
+    return let(state, lambda s: F.struct(*[probability(s, i).alias(category) for i, category in fields]))
 
 
 def _next_category(model: LinearModel) -> Callable[[Column], Column]:
