@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.components import connected_components
 from spendlens.llm.shingles import shingle_sets, slices
-from spendlens.operators.joins import is_small
+from spendlens.operators.joins import broadcast_if_small, is_small
 from spendlens.operators.ordering import with_positions
 from spendlens.session import checkpoint_dir, table_path
 
@@ -44,6 +44,8 @@ SHORT_LIST = 16
 ORDERED_SHINGLES = 200_000
 # Components are compared in blocks of about so many sets.
 BLOCK_SETS = 256
+# A set that is compared with more others than this is copied, once for each so many.
+HUB_PAIRS = 200
 # A shingle is reported as shared once it occurs in so many texts of one batch.
 SHARED_IN_BATCH = 3
 
@@ -222,9 +224,15 @@ def _paired_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 def _verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """``pairs`` (a, b, size_a, size_b) with their overlap and whether they link."""
     texts = _paired_texts(pairs, docs)
-    left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
+    # the pairs of a hub are dealt to several tasks, each with a copy of its text
+    paired = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > HUB_PAIRS)
+    parts = broadcast_if_small(paired.select("a", F.ceil(F.col("n") / HUB_PAIRS).cast("int").alias("parts")).checkpoint())
+    several = F.coalesce("parts", F.lit(1))
+    dealt = pairs.select("a", "b").join(parts, "a", "left").withColumn("part", F.pmod(F.hash("b"), several)).drop("parts")
+    left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")).join(parts, "a", "left")
+    left = left.withColumn("part", F.explode(F.sequence(F.lit(0), several - 1))).drop("parts")
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    both = pairs.select("a", "b").join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
+    both = dealt.join(right, "b").join(left, ["a", "part"]).select("a", "b", "text_a", "text_b")
     counted = both.mapInArrow(_count_overlap, "a long, b long, overlap long")
     union = F.col("size_a") + F.col("size_b") - F.col("overlap")
     return pairs.join(counted, ["a", "b"]).withColumn("linked", F.col("overlap") * 100 >= union * THRESHOLD)
