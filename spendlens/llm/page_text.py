@@ -8,6 +8,7 @@ neighbours, and where the markup says the block stands. It is learned from ``LAB
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -81,9 +82,11 @@ LABELLED_BLOCKS = [
 ]
 
 _UNSEEN = "script|style|template|noscript|title|textarea|select|svg|iframe|object"
+# Ends at the next tag at the latest, so that tags which are never closed take no second look.
+_ATTRIBUTES = r"(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+"
 _TOKENS = re.compile(
-    rf"<(?:!--.*?(?:-->|\Z)|({_UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|[/!?a-z][^>]*>)",
+    rf"<(?:!--.*?(?:-->|\Z)|({_UNSEEN})(?=[\s/>]){_ATTRIBUTES}>(?:(?<=/>)|.*?(?:</\1\s*>|\Z))"
+    rf"|(/?)([a-z][^\s/<>]*)({_ATTRIBUTES})>|[/!?a-z][^<>]*>)",
     re.IGNORECASE | re.DOTALL,
 )
 _INLINE = frozenset(
@@ -123,6 +126,7 @@ def page_blocks(html: str) -> list[Block]:
     blocks: list[tuple[Block, _Mark | None]] = []
     pieces: list[str] = []
     open_tags: list[tuple[str, bool, bool, _Mark | None]] = []
+    still_open: Counter[str] = Counter()
     linked = 0
     in_link = article = chrome = article_seen = False
     mark: _Mark | None = None
@@ -162,6 +166,7 @@ def page_blocks(html: str) -> list[Block]:
             continue
         if not token[2]:
             open_tags.append((name, article, chrome, mark))
+            still_open[name] += 1
             article = article or name in _ARTICLE
             chrome = chrome or name in _CHROME or (name == "header" and not article)
             if name in _ARTICLE:
@@ -173,9 +178,10 @@ def page_blocks(html: str) -> list[Block]:
                 article_seen = article_seen or (name == "article" and not chrome)
             elif name == "form" or (token[4] and name not in ("html", "body") and _CHROME_NAMES.search(token[4])):
                 mark = _Mark(mark)
-        elif any(opened[0] == name for opened in open_tags):
+        elif still_open[name]:
             while True:
                 opened, article, chrome, mark = open_tags.pop()
+                still_open[opened] -= 1
                 if opened == name:
                     break
     if end < len(html):
