@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.expressions import age_range
-from spendlens.operators import approx, history, merge, ordering, outliers, quality, segments
+from spendlens.operators import anonymity, approx, history, merge, ordering, outliers, quality, segments
 from spendlens.operators.filters import outside_band
 from spendlens.operators.joins import attach_group_size, attach_rows
-from spendlens.plans import monitoring, refresh, render, reports, run, sales
+from spendlens.plans import buyers, monitoring, reconciliation, refresh, render, reports, run, sales
 from spendlens.session import scratch_path
 from spendlens.sources import generate, ingest, lines, sinks
 from spendlens.sources.lines import CUSTOMER_LAYOUT, TXN_LAYOUT
 from spendlens.sources.tables import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, TXN_COLUMNS, Tables
+from spendlens.sources.versions import publish_table
 from spendlens.streaming import ingest as stream_ingest
 from spendlens.streaming import rejected
 from spendlens.streaming import reports as stream_reports
@@ -572,3 +573,42 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Known buyers in five segments, by how often they buy and how much they spend each time."""
     t = _tables(spark, folder)
     return segments.customer_segments(t.customers, t.txns)
+
+
+# --- single buyers, sharing and reconciliation ------------------------------------------
+
+
+def landing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing of both feeds: lines that added, changed or confirmed a record, or did not count."""
+    t = _tables(spark, folder)
+    return reconciliation.landing_reconciliation(t.customers, t.txns, t.customer_lines, t.txn_lines)
+
+
+def shareable_transactions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish transactions in which each buyer shares its attributes with at least 19 others.
+
+    The copy replaces the one published under ``root``, a new folder by default."""
+    t = _tables(spark, folder)
+    copy = anonymity.shareable_transactions(t.customers, t.txns)
+    return publish_table(copy, root or scratch_path(spark, "shareable-transactions"))
+
+
+def customer_statements(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish every buyer's landed transactions in order, with the running total of its spend.
+
+    The statements replace those published under ``root``, a new folder by default."""
+    t = _tables(spark, folder)
+    statements = buyers.customer_statements(t.txns, t.txn_lines)
+    return publish_table(statements, root or scratch_path(spark, "customer-statements"))
+
+
+def buyer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers by the week of their first purchase, and how many of them bought in each later week."""
+    t = _tables(spark, folder)
+    return buyers.buyer_retention(t.txns, t.txn_lines)
+
+
+def top_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customers of each country that spent most, with their share of its sales."""
+    t = _tables(spark, folder)
+    return buyers.top_customers_by_country(t.customers, t.txns)
