@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.session import scratch_path, table_path
+from spendlens.operators.joins import attach_rows, broadcast_if_small
+from spendlens.session import checkpoint_dir, scratch_path, table_path
 
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NEW_LINE = "\r\n"
+# A payload is joined to at most about so many records in one task.
+RECORDS_PER_COPY = 100_000
 
 
 def sha1_base32(payload: Column) -> Column:
@@ -57,8 +60,10 @@ def write_archive(
     facts = records.select(
         "page_id", "url", "digest", F.octet_length("payload").alias("bytes"), sha1_base32(F.col("payload")).alias("sha1")
     )
+    checkpoint_dir(captures.sparkSession)
+    facts = facts.checkpoint()
     newest = facts.groupBy("digest").agg(F.max("page_id").alias("newest"))
-    facts = facts.join(newest, "digest").withColumn(
+    facts = attach_rows(facts, newest, "digest", on_missing="drop").withColumn(
         "revisit", (F.col("bytes") >= min_revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("newest"))
     )
     header = F.concat(
@@ -76,7 +81,21 @@ def write_archive(
     headers.write.option("compression", "zstd").parquet(f"{folder}/headers")
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+def _join_payloads(headers: DataFrame, payloads: DataFrame, records_per_copy: int) -> DataFrame:
+    """``headers`` with their payloads. One that very many records share, such as an empty page, is
+    copied, and its records are dealt out to the copies."""
+    checkpoint_dir(headers.sparkSession)
+    copies = F.ceil(F.count(F.lit(1)) / records_per_copy).cast("int")
+    shared = headers.groupBy("digest").agg(copies.alias("copies")).where("copies > 1").checkpoint()
+    shared = broadcast_if_small(shared)
+    dealt = F.coalesce(F.pmod(F.xxhash64("header"), "copies"), F.lit(0)).cast("int")
+    numbers = F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1)
+    headers = headers.join(shared, "digest", "left").withColumn("copy", dealt).drop("copies")
+    payloads = payloads.join(shared, "digest", "left").withColumn("copy", F.explode(numbers)).drop("copies")
+    return headers.join(payloads, ["digest", "copy"])
+
+
+def read_archive(spark: SparkSession, folder: str, records_per_copy: int = RECORDS_PER_COPY) -> DataFrame:
     """Every record of an archive, put together again.
 
     Returns page_id, record_type, refers_to (the response's page_id; null for responses), url,
@@ -99,34 +118,24 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         return F.nullif(F.regexp_extract(text, f"\r\n{name}: {pattern}\r\n", 1), F.lit(""))
 
     end = F.lit(_NEW_LINE.encode())
-    body = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit(b""))
-    return (
-        spark.read.parquet(f"{folder}/headers")
-        .select(
-            "digest",
-            "header",
-            value("WARC-Record-ID", "<urn:capture:(-?[0-9]*)>").cast("long").alias("page_id"),
-            value("WARC-Type").alias("record_type"),
-            value("WARC-Refers-To", "<urn:capture:(-?[0-9]*)>").cast("long").alias("refers_to"),
-            value("WARC-Target-URI").alias("url"),
-        )
-        .join(payloads, "digest")
-        .select(
-            "page_id",
-            "payload_bytes",
-            "payload_digest",
-            "record_type",
-            "refers_to",
-            "url",
-            "payload",
-            F.concat("header", end, body, end, end).alias("record"),
-        )
+    record_type = value("WARC-Type")
+    body = F.when(record_type == "response", F.col("payload")).otherwise(F.lit(b""))
+    headers = spark.read.parquet(f"{folder}/headers")
+    return _join_payloads(headers, payloads, records_per_copy).select(
+        value("WARC-Record-ID", "<urn:capture:(-?[0-9]*)>").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        record_type.alias("record_type"),
+        value("WARC-Refers-To", "<urn:capture:(-?[0-9]*)>").cast("long").alias("refers_to"),
+        value("WARC-Target-URI").alias("url"),
+        "payload",
+        F.concat("header", end, body, end, end).alias("record"),
     )
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive the whole ``pages`` table and list its records as read back."""
+    """Archive the whole ``pages`` table and list its records as read back, with each record's SHA-256."""
     archive = scratch_path(spark, "archive")
     write_archive(spark.read.parquet(table_path(folder, "pages")), archive)
-    records = read_archive(spark, archive)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    records = read_archive(spark, archive).withColumn("record_sha256", F.sha2("record", 256))
+    return records.drop("payload", "record")

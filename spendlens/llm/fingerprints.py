@@ -23,19 +23,23 @@ def sketch(text: Column, scale: int = SCALE) -> Column:
     A text whose hashes all lie above the threshold keeps its smallest one, so that only texts
     without words (or null ones) have an empty fingerprint.
     """
+    hashes = F.transform(hash_runs(word_list(text)), lambda h: F.shiftrightunsigned(h, 64 - _HASH_BITS))
+    return let(hashes, lambda h: _kept(h, scale))
 
-    def keep(hashes: Column) -> Column:
-        low = F.filter(hashes, lambda h: h < (1 << _HASH_BITS) // scale)
-        return F.when((F.size(low) > 0) | (F.size(hashes) == 0), F.array_sort(F.array_distinct(low))).otherwise(
-            F.array(F.array_min(hashes))
-        )
 
-    return let(F.transform(hash_runs(word_list(text)), lambda h: F.shiftrightunsigned(h, 64 - _HASH_BITS)), keep)
+def _kept(hashes: Column, scale: int) -> Column:
+    low = F.filter(hashes, lambda h: h < (1 << _HASH_BITS) // scale)
+    return F.when((F.size(low) > 0) | (F.size(hashes) == 0), F.array_sort(F.array_distinct(low))).otherwise(
+        F.array(F.array_min(hashes))
+    )
 
 
-def merge(a: Column, b: Column) -> Column:
-    """The fingerprint of two documents taken together, but for shingles across their border."""
-    return F.array_sort(F.array_union(a, b))
+def merge(a: Column, b: Column, scale: int = SCALE) -> Column:
+    """The fingerprint of all shingles of two documents, from their fingerprints of the same ``scale``.
+
+    The hash that a short text kept above the threshold goes if the other text has one below.
+    """
+    return let(F.concat(a, b), lambda hashes: _kept(hashes, scale))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -69,6 +69,13 @@ LABELLED_BLOCKS = [
     (0, 0, 7, 0.0, 2, 1.0, 80, 0.0, 1),
     (0, 0, 4, 0.0, 60, 0.0, 75, 0.0, 1),
     (0, 0, 18, 0.0, 30, 0.0, 40, 0.0, 1),
+    # pages without <article>: very short paragraphs, first, last or alone
+    (0, 0, 2, 0.0, 0, 0.0, 0, 0.0, 1),
+    (0, 0, 2, 0.0, 0, 0.0, 48, 0.0, 1),
+    (0, 0, 2, 0.0, 1, 1.0, 48, 0.0, 1),
+    (0, 0, 1, 0.0, 48, 0.0, 48, 0.0, 1),
+    (0, 0, 1, 0.0, 2, 0.0, 0, 0.0, 1),
+    (0, 0, 2, 0.0, 1, 0.0, 1, 0.0, 1),
     # pages without <article>: link lists, labels and legal lines
     (0, 0, 3, 1.0, 4, 1.0, 2, 1.0, 0),
     (0, 0, 12, 0.9, 3, 1.0, 3, 1.0, 0),

@@ -24,11 +24,14 @@ ROWS = [
 ]
 
 
-def test_round_trip(spark, out_dir):
+@pytest.mark.parametrize("records_per_copy", [1, 2, 1000])
+def test_round_trip(spark, out_dir, records_per_copy):
     folder = f"{out_dir}/archive"
     write_archive(spark.createDataFrame(ROWS, SCHEMA), folder)
     assert spark.read.parquet(f"{folder}/payloads").count() == 5
-    got = {(r.page_id, r.record_type, r.refers_to): r for r in read_archive(spark, folder).collect()}
+    records = read_archive(spark, folder, records_per_copy).collect()
+    assert len(records) == len(ROWS)
+    got = {(r.page_id, r.record_type, r.refers_to): r for r in records}
     assert set(got) == {
         (1, "revisit", 5),
         (5, "response", None),

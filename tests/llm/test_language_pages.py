@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens.llm.language import document_languages, language_of, train_languages
-from spendlens.llm.page_text import extract_text, main_text
+from spendlens.llm.page_text import extract_text, main_text, page_texts
 
 
 def test_held_out_documents_get_their_language(spark, data_dir):
@@ -55,6 +55,24 @@ def test_pages_without_an_article():
     assert main_text(page) == " ".join([("words of running text " * 12).strip()] * 3)
 
 
+def test_short_paragraphs_without_an_article():
+    running = " ".join(["words of running text"] * 12)
+    menu = "<ul><li><a>Home</a><li><a>News</a></ul>"
+    assert main_text("<p>Short one.</p>") == "Short one."
+    assert main_text(f"{menu}<p>Short one.<p>{running}<p>Yes.<p>{running}") == f"Short one. {running} Yes. {running}"
+
+
+def test_page_texts_of_a_folder(spark, out_dir):
+    schema = "page_id long, url string, html string, text int, n_chars string"
+    rows = [(1, "u", PAGE, 1, "x"), (1, "u", PAGE, 1, "x"), (None, None, None, None, None), (2, "v", "<p>" + "é " * 200_000, 1, "")]
+    spark.createDataFrame(rows, schema).write.parquet(f"{out_dir}/pages.parquet")
+    got = sorted((tuple(r) for r in page_texts(spark, out_dir).collect()), key=repr)
+    text = main_text(PAGE)
+    assert got == [(1, "u", text, len(text))] * 2 + [(2, "v", " ".join("é" * 200_000), 399_999), (None, None, "", 0)]
+    spark.createDataFrame([], schema).write.parquet(f"{out_dir}/none/pages.parquet")
+    assert page_texts(spark, f"{out_dir}/none").collect() == []
+
+
 @pytest.mark.parametrize(
     "page",
     [

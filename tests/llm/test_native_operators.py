@@ -28,6 +28,19 @@ def test_fingerprints_estimate_what_texts_share(spark):
     assert [r[3] for r in got] == [False, True, True, True, False, False]
 
 
+def test_merged_fingerprints_are_those_of_all_shingles(spark):
+    rng = random.Random(3)
+    texts = [" ".join(made_up(rng, n)) for n in [0, 1, 5, 5, 6, 7, 7, 9, 12, 40, 300]]
+    rows = [(a, b) for a in texts for b in texts]
+    hashes = lambda column: sketch(F.col(column), scale=1)  # keeps every shingle
+    df = spark.createDataFrame(rows, "a string, b string")
+    merged = merge(sketch(F.col("a")), sketch(F.col("b")))
+    for r in df.select(merged.alias("got"), hashes("a").alias("x"), hashes("b").alias("y")).collect():
+        every = sorted({*r.x, *r.y})
+        low = [h for h in every if h < (1 << 48) // 8]
+        assert r.got == (low or every[:1])
+
+
 def test_passages_are_found_where_they_lie(spark):
     rng = random.Random(2)
     item, other = made_up(rng, 40), made_up(rng, 25)
