@@ -1,8 +1,9 @@
 """Runnable jobs: each takes a session and a folder of Parquet tables and returns a DataFrame.
 
 The folder holds ``customers``, ``txns``, ``customer_lines`` and ``txn_lines`` (one
-``<name>.parquet`` each). Jobs that publish a table write it to a fresh folder under the
-shared checkpoint folder and return what they wrote, read back.
+``<name>.parquet`` each). Jobs that publish a table or text lines return what they wrote. They take the
+``root`` of the output, whose last version they replace (see ``sources.versions``); by default that is
+a fresh folder under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from spendlens.session import scratch_path
 from spendlens.sources import generate, ingest, lines, sinks
 from spendlens.sources.lines import CUSTOMER_LAYOUT, TXN_LAYOUT
 from spendlens.sources.tables import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, TXN_COLUMNS, Tables
-from spendlens.sources.versions import publish_table
+from spendlens.sources.versions import publish_lines, publish_table
 from spendlens.streaming import ingest as stream_ingest
 from spendlens.streaming import rejected
 from spendlens.streaming import reports as stream_reports
@@ -104,46 +105,54 @@ def customer_counts_by_country(spark: SparkSession, folder: str) -> DataFrame:
 # --- report text lines --------------------------------------------------------------
 
 
-def customers_by_age_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """customers_by_age as name<TAB>age lines."""
-    return render.customers_by_age_lines(customers_by_age(spark, folder))
+def customers_by_age_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish customers_by_age as name<TAB>age lines."""
+    lines = render.customers_by_age_lines(customers_by_age(spark, folder))
+    return publish_lines(lines, root or scratch_path(spark, "customers-by-age-lines"))
 
 
-def customer_totals_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """customer_totals as id,name<TAB>count sum lines."""
-    return render.customer_totals_lines(customer_totals(spark, folder))
+def customer_totals_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish customer_totals as id,name<TAB>count sum lines."""
+    lines = render.customer_totals_lines(customer_totals(spark, folder))
+    return publish_lines(lines, root or scratch_path(spark, "customer-totals-lines"))
 
 
-def customer_summary_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """customer_summary as id,name,salary<TAB>count,sum,min lines, six decimals."""
-    return render.customer_summary_lines(customer_summary(spark, folder))
+def customer_summary_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish customer_summary as id,name,salary<TAB>count,sum,min lines, six decimals."""
+    lines = render.customer_summary_lines(customer_summary(spark, folder))
+    return publish_lines(lines, root or scratch_path(spark, "customer-summary-lines"))
 
 
-def country_summary_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """country_summary (unknown buyers dropped) as country,count<TAB>min,max lines."""
+def country_summary_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish country_summary (unknown buyers dropped) as country,count<TAB>min,max lines."""
     t = _tables(spark, folder)
-    return render.country_summary_lines(reports.country_summary(t.customers, t.txns, on_missing="drop"))
+    lines = render.country_summary_lines(reports.country_summary(t.customers, t.txns, on_missing="drop"))
+    return publish_lines(lines, root or scratch_path(spark, "country-summary-lines"))
 
 
-def age_gender_stats_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """age_gender_stats (unknown buyers dropped) as label,gender<TAB>min,max,avg lines."""
+def age_gender_stats_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish age_gender_stats (unknown buyers dropped) as label,gender<TAB>min,max,avg lines."""
     t = _tables(spark, folder)
-    return render.age_gender_stats_lines(reports.age_gender_stats(t.customers, t.txns, on_missing="drop"))
+    lines = render.age_gender_stats_lines(reports.age_gender_stats(t.customers, t.txns, on_missing="drop"))
+    return publish_lines(lines, root or scratch_path(spark, "age-gender-stats-lines"))
 
 
-def least_active_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """least_active_customers as (id,name)<TAB>count lines."""
-    return render.least_active_lines(least_active_customers(spark, folder))
+def least_active_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish least_active_customers as (id,name)<TAB>count lines."""
+    lines = render.least_active_lines(least_active_customers(spark, folder))
+    return publish_lines(lines, root or scratch_path(spark, "least-active-lines"))
 
 
-def customer_summary_sorted_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """customer_summary_sorted as tab-separated lines in id order."""
-    return render.customer_summary_sorted_lines(customer_summary_sorted(spark, folder))
+def customer_summary_sorted_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish customer_summary_sorted as tab-separated lines in id order."""
+    lines = render.customer_summary_sorted_lines(customer_summary_sorted(spark, folder))
+    return publish_lines(lines, root or scratch_path(spark, "customer-summary-sorted-lines"))
 
 
-def age_gender_stats_matched_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """age_gender_stats_matched as (label,gender)<TAB>min<TAB>max<TAB>avg lines."""
-    return render.age_gender_stats_matched_lines(age_gender_stats_matched(spark, folder))
+def age_gender_stats_matched_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish age_gender_stats_matched as (label,gender)<TAB>min<TAB>max<TAB>avg lines."""
+    lines = render.age_gender_stats_matched_lines(age_gender_stats_matched(spark, folder))
+    return publish_lines(lines, root or scratch_path(spark, "age-gender-stats-matched-lines"))
 
 
 # --- joins ---------------------------------------------------------------------------
@@ -259,14 +268,16 @@ def scan_untyped_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return lines.scan_untyped(_tables(spark, folder).txn_lines, TXN_LAYOUT)
 
 
-def quarantine_bad_customer_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed customer lines the strict rules reject, with the reason."""
-    return lines.quarantine(_tables(spark, folder).customer_lines, CUSTOMER_LAYOUT)
+def quarantine_bad_customer_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the landed customer lines that the strict rules reject, with the reason."""
+    rejected_lines = lines.quarantine(_tables(spark, folder).customer_lines, CUSTOMER_LAYOUT)
+    return publish_table(rejected_lines, root or scratch_path(spark, "rejected-customers"))
 
 
-def quarantine_bad_transaction_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed transaction lines the strict rules reject, with the reason."""
-    return lines.quarantine(_tables(spark, folder).txn_lines, TXN_LAYOUT)
+def quarantine_bad_transaction_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the landed transaction lines that the strict rules reject, with the reason."""
+    rejected_lines = lines.quarantine(_tables(spark, folder).txn_lines, TXN_LAYOUT)
+    return publish_table(rejected_lines, root or scratch_path(spark, "rejected-transactions"))
 
 
 def split_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,11 +285,15 @@ def split_fields(spark: SparkSession, folder: str) -> DataFrame:
     return lines.split_fields(_tables(spark, folder).txn_lines)
 
 
-def outlier_countries_raw(spark: SparkSession, folder: str, low: int = 2000, high: int = 5000) -> DataFrame:
-    """Outlier countries over raw landed lines, grouping the country field as text."""
+def outlier_countries_raw(
+    spark: SparkSession, folder: str, low: int = 2000, high: int = 5000, root: str | None = None
+) -> DataFrame:
+    """Publish the outlier countries of the raw landed lines, the country field taken as text, one a line."""
     raw = lines.scan_untyped(_tables(spark, folder).customer_lines, CUSTOMER_LAYOUT)
     counts = raw.groupBy("country_code").agg(F.count("id").alias("_n"))
-    return counts.where(outside_band(F.col("_n"), low, high)).select("country_code")
+    codes = counts.where(outside_band(F.col("_n"), low, high)).select(F.col("country_code").alias("line"))
+    written = publish_lines(codes, root or scratch_path(spark, "outlier-countries-raw"))
+    return written.select(F.col("line").alias("country_code"))
 
 
 OUTLIER_COUNTRIES_RAW_SQL = f"""
@@ -292,12 +307,6 @@ def sort_lines_numeric(spark: SparkSession, folder: str) -> DataFrame:
     return ordering.sort_lines_numeric(_tables(spark, folder).customer_lines)
 
 
-def _publish_and_read(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _publish_ingest(spark: SparkSession, source: DataFrame, layout, name: str) -> DataFrame:
     table = scratch_path(spark, name)
     ingest.publish_ingest(source, layout, table, scratch_path(spark, f"{name}-quarantine"))
@@ -319,16 +328,18 @@ def dedupe_customers_last_wins(spark: SparkSession, folder: str) -> DataFrame:
     return merge.dedupe_customers_last_wins(_tables(spark, folder).customer_lines)
 
 
-def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers with landed restatements and new customers merged in; returns the table."""
+def upsert_customers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the customers with landed restatements and new customers merged in."""
     t = _tables(spark, folder)
-    return _publish_and_read(merge.upsert_customers(t.customers, t.customer_lines), "customers-upsert")
+    merged = merge.upsert_customers(t.customers, t.customer_lines)
+    return publish_table(merged, root or scratch_path(spark, "customers-upsert"))
 
 
-def upsert_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Transactions with landed replays and corrections merged in; returns the table."""
+def upsert_transactions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the transactions with landed replays and corrections merged in."""
     t = _tables(spark, folder)
-    return _publish_and_read(merge.upsert_transactions(t.txns, t.txn_lines), "transactions-upsert")
+    merged = merge.upsert_transactions(t.txns, t.txn_lines)
+    return publish_table(merged, root or scratch_path(spark, "transactions-upsert"))
 
 
 def merge_partial_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlens.session import checkpoint_dir
 from spendlens.sources.files import create_marker, numbered_folders, path_exists
+from spendlens.sources.sinks import write_lines
 
 PUBLISHED = "_PUBLISHED"
 
@@ -45,6 +47,17 @@ def publish_table(df: DataFrame, root: str) -> DataFrame:
     return read_published(spark, root)
 
 
+def publish_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Write a ``line`` column, in order, as the new version of the text under ``root``; returns the lines."""
+    spark = lines.sparkSession
+    checkpoint_dir(spark)
+    lines = lines.checkpoint()
+    folder = next_folder(spark, root)
+    write_lines(lines, f"{folder}/lines")
+    mark_published(spark, folder)
+    return lines
+
+
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """The table last published under ``root``."""
     folder = published_folder(spark, root)

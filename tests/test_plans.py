@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from spendlens.plans import jobs
+from spendlens.plans import jobs, run
 
 # Jobs that write or stream when called; their plans are covered by the others.
 EAGER = {
@@ -57,11 +57,20 @@ def test_age_filter_reaches_the_scan_without_a_shuffle(spark, folder):
     assert "ReadSchema: struct<name:string,age:int>" in plan
 
 
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+
+
 @pytest.mark.parametrize("name", LAZY_JOBS)
 def test_no_python_evaluation(spark, folder, name):
     plan = plan_of(getattr(jobs, name)(spark, folder))
-    for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF"):
-        assert node not in plan
+    assert not [node for node in PYTHON_NODES if node in plan]
+
+
+@pytest.mark.parametrize("name", sorted(run.REPORTS))
+def test_no_python_evaluation_in_report_lines(spark, folder, name):
+    plan = plan_of(run.REPORTS[name].render(getattr(jobs, name)(spark, folder)))
+    assert "Scan parquet" in plan or "FileScan parquet" in plan
+    assert not [node for node in PYTHON_NODES if node in plan]
 
 
 def test_reports_aggregate_transactions_before_the_join(spark, folder):

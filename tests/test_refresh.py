@@ -8,8 +8,9 @@ import pytest
 from conftest import make_customers, make_lines, make_txns, rows_of
 
 from spendlens.operators.merge import upsert_customers, upsert_transactions
-from spendlens.plans import refresh, run
+from spendlens.plans import jobs, refresh, run
 from spendlens.sources.tables import Tables
+from spendlens.sources.versions import published_folder, read_published
 
 LANDED = datetime(2026, 3, 2)
 
@@ -75,3 +76,20 @@ def test_a_run_that_stops_leaves_the_earlier_version(spark, customers, txns, out
 
 def test_nothing_published_yet(spark, out_dir):
     assert refresh.published_folder(spark, f"{out_dir}/none") is None
+
+
+def test_jobs_replace_what_they_published(spark, customers, txns, out_dir):
+    customer_lines, txn_lines = landed_lines(spark)
+    folder, root = f"{out_dir}/tables", f"{out_dir}/published"
+    for name, table in {"customers": customers, "txns": txns, "customer_lines": customer_lines, "txn_lines": txn_lines}.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    for _ in range(2):
+        merged = jobs.upsert_transactions(spark, folder, f"{root}/txns")
+        assert rows_of(merged) == rows_of(read_published(spark, f"{root}/txns")) == rows_of(upsert_transactions(txns, txn_lines))
+        rejected = jobs.quarantine_bad_transaction_lines(spark, folder, f"{root}/rejected")
+        assert [r.reason for r in rejected.collect()] == ["field_count"]
+        shown = jobs.customer_summary_sorted_lines(spark, folder, f"{root}/sorted").collect()
+        latest = published_folder(spark, f"{root}/sorted")
+        written = [r.value for r in spark.read.text(f"{latest}/lines").collect()]
+        assert sorted(written) == sorted(r.line for r in shown) and len(written) == 6
+    assert published_folder(spark, f"{root}/txns").endswith("version=2")
