@@ -36,14 +36,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language at all (null, or without letters); fill in a missing ``lang``.
+    """Drop documents in no language at all (null, or without letters); set ``lang`` to that of the text.
 
-    If no document states its language, there is none to learn and ``lang`` stays null.
+    A stated language gives way to the one that the text is mostly in, unless it is too rare to have
+    been learned. If no document states its language, there is none to learn and ``lang`` stays null.
     """
-    found = language_of(F.col("text"), train_languages(docs))["lang_pred"]
+    model = train_languages(docs)
+    found = language_of(F.col("text"), model)["lang_pred"]
     named = docs.where(F.col("text").rlike(r"\p{L}")).withColumn("_language", found)
-    known = F.when(F.col("_language") != UNDETERMINED, F.col("_language"))
-    return named.withColumn("lang", F.coalesce("lang", known)).select(docs.columns)
+    learned = F.col("lang").isNull() | F.col("lang").isin(model.languages)
+    known = F.when(learned & (F.col("_language") != UNDETERMINED), F.col("_language"))
+    return named.withColumn("lang", F.coalesce(known, "lang")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -61,8 +64,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of equal cost."""
-    return pack_documents(docs)
+    """Tokenise the documents and pack them into sequences of equal cost, each in one language."""
+    return pack_documents(docs, apart_by="lang")
 
 
 STAGES = [

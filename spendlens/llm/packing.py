@@ -59,7 +59,11 @@ def plan_sequences(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, i
 
 
 def pack_documents(
-    docs: DataFrame, sequence_tokens: int = 2048, end_id: int = 1, tokenizer_dir: str | None = None
+    docs: DataFrame,
+    sequence_tokens: int = 2048,
+    end_id: int = 1,
+    tokenizer_dir: str | None = None,
+    apart_by: str | None = None,
 ) -> DataFrame:
     """One row for each piece of each document (``doc_id``, ``text``), with its place.
 
@@ -68,29 +72,43 @@ def pack_documents(
     the ids before it in its sequence. Rows with a null or repeated doc_id are packed like any
     other; their pieces can then not be told apart by doc_id. Documents are packed in the task
     that reads them, so nothing is shuffled and memory is bounded by one block.
+
+    Documents that differ in the text column ``apart_by`` share no sequence; the pieces have it too.
     """
     block_tokens = BLOCK_SEQUENCES * sequence_tokens
+    groups = [apart_by] if apart_by else []
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str | None], list[int | None], list[np.ndarray]]]:
         encode = encoder(tokenizer_dir).ids
-        next_sequence = TaskContext.get().partitionId() << 33
         ids: list[np.ndarray] = []
         doc_ids: list[int | None] = []
-        held = 0
+        held, group = 0, []
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
+            for doc_id, text, *values in zip(*batch.columns, strict=True):
+                values = [value.as_py() for value in values]
+                if ids and (held >= block_tokens or values != group):
+                    yield group, doc_ids, ids
+                    ids, doc_ids, held = [], [], 0
+                group = values
                 ids.append(np.append(encode(text.as_py() or ""), np.array([end_id], "<u4")))
                 doc_ids.append(doc_id.as_py())
                 held += len(ids[-1])
-                if held >= block_tokens:
-                    packed, used = _place(doc_ids, ids, sequence_tokens, next_sequence)
-                    yield packed
-                    next_sequence += used
-                    ids, doc_ids, held = [], [], 0
         if ids:
-            yield _place(doc_ids, ids, sequence_tokens, next_sequence)[0]
+            yield group, doc_ids, ids
 
-    return docs.select("doc_id", "text").mapInArrow(pack, PIECE_SCHEMA)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_sequence = TaskContext.get().partitionId() << 33
+        for group, doc_ids, ids in blocks(batches):
+            packed, used = _place(doc_ids, ids, sequence_tokens, next_sequence)
+            for name, value in zip(groups, group, strict=True):
+                packed = packed.append_column(name, pa.array([value] * packed.num_rows, pa.string()))
+            yield packed
+            next_sequence += used
+
+    rows = docs.select("doc_id", "text", *groups)
+    if groups:
+        rows = rows.sortWithinPartitions(*groups)
+    return rows.mapInArrow(pack, ", ".join([PIECE_SCHEMA, *[f"`{name}` string" for name in groups]]))
 
 
 def _place(
